@@ -281,3 +281,59 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = materialize(models.forest_classification(study_tables(spark, data_dir).filtered))
     return models.confusion_matrix(classes)
+
+
+# ------------------------------------------------------------ ingest
+
+def ingest_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import ingest
+    return ingest.ingest_lines(read_table(spark, data_dir, "bet_lines"), "bets")
+
+
+def ingest_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import ingest
+    return ingest.ingest_lines(read_table(spark, data_dir, "contract_lines"), "contracts")
+
+
+def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import ingest
+    return ingest.ingest_lines(read_table(spark, data_dir, "comment_lines"), "comments")
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import ingest
+    return ingest.ingest_rejects({
+        "bets": read_table(spark, data_dir, "bet_lines"),
+        "contracts": read_table(spark, data_dir, "contract_lines"),
+        "comments": read_table(spark, data_dir, "comment_lines"),
+    })
+
+
+# ------------------------------------------------------------ JSON-array dumps
+
+def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import json_array
+    return json_array.json_array_elements(read_table(spark, data_dir, "dump_pieces"))
+
+
+def json_array_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import json_array
+    return json_array.json_array_to_ndjson(read_table(spark, data_dir, "dump_pieces"))
+
+
+def classified_dump_elements(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(classified elements, dump files with kind) of all JSON-array dumps."""
+    from pyspark.sql import functions as F
+
+    from marketlens.sources import ingest, json_array
+    pieces = read_table(spark, data_dir, "dump_pieces")
+    files = pieces.select("dump").distinct().withColumn("kind", json_array.dump_kind(F.col("dump")))
+    elements = (json_array.json_array_elements(pieces)
+                .withColumn("kind", json_array.dump_kind(F.col("dump"))))
+    return ingest.classify_elements(materialize(elements)), files
+
+
+def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import ingest
+    classified, files = classified_dump_elements(spark, data_dir)
+    return ingest.dump_ingest_counts(classified, files)
