@@ -293,3 +293,74 @@ def churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
 def population(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS) -> DataFrame:
     """Users in the feature population with their anchor, for reuse by callers."""
     return anchored_bets(bets, contracts, as_of).anchors
+
+
+def feature_checks(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
+                   horizons: Sequence[int] = HORIZONS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Integrity violations the feature job guards against, one row each.
+
+    ``duplicate_contract_id`` (subject = contract id, window NULL),
+    ``no_window_bets`` and ``no_market_age`` (subject = user, window = N).
+    """
+    dup = (contracts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+           .select(F.lit("duplicate_contract_id").alias("check"), F.col("id").alias("subject"),
+                   F.lit(None).cast("long").alias("window")))
+    ab = anchored_bets(bets, contracts, as_of, horizons, salts)
+    aggs = []
+    for n in horizons:
+        aggs += [F.count_if(F.col(f"in_{n}")).alias(f"b_{n}"),
+                 F.count(F.when(F.col(f"in_{n}"), F.col("marketAge"))).alias(f"a_{n}")]
+    per_user = ab.anchors.select("userId").join(ab.bets.groupBy("userId").agg(*aggs), "userId", "left")
+    out = dup
+    for n in horizons:
+        for check, col in (("no_window_bets", f"b_{n}"), ("no_market_age", f"a_{n}")):
+            out = out.unionByName(
+                per_user.where(F.coalesce(F.col(col), F.lit(0)) == 0)
+                .select(F.lit(check).alias("check"), F.col("userId").alias("subject"),
+                        F.lit(n).cast("long").alias("window")))
+    return out
+
+
+class FeatureCheckError(RuntimeError):
+    """Raised by strict feature builds when integrity checks find violations."""
+
+
+def assert_feature_checks(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS) -> None:
+    """Fail when any integrity violation exists (strict mode of the feature job)."""
+    bad = feature_checks(bets, contracts, as_of).limit(20).collect()
+    if bad:
+        shown = ", ".join(f"{r['check']}:{r['subject']}" for r in bad)
+        raise FeatureCheckError(f"feature integrity checks failed: {shown}")
+
+
+def snapshot_dates(first_month: str = "2023-01", last_month: str = "2024-07") -> list[int]:
+    """00:00 UTC of the first day of every month in the range, as epoch ms."""
+    import datetime as dt
+    y, m = map(int, first_month.split("-"))
+    y2, m2 = map(int, last_month.split("-"))
+    out = []
+    while (y, m) <= (y2, m2):
+        out.append(int(dt.datetime(y, m, 1, tzinfo=dt.timezone.utc).timestamp() * 1000))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def rolling_churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
+                           snapshots: Sequence[int], horizons: Sequence[int] = HORIZONS,
+                           salts: int = DEFAULT_SALTS) -> DataFrame:
+    """The feature table at each snapshot D, from rows created before D, with as-of D.
+
+    The ``createdTime < D`` filters reach the Parquet scans. Each snapshot
+    is computed as its own job and checkpointed (``materialize``), which
+    keeps every plan the size of one feature build; the small per-snapshot
+    results are then unioned.
+    """
+    from marketlens.plans.materialize import materialize
+    out = None
+    for d in snapshots:
+        t = F.col("createdTime")
+        part = churn_features(bets.where(t < d), contracts.where(t < d), comments.where(t < d),
+                              as_of=d, horizons=horizons, salts=salts)
+        part = materialize(part.select(F.lit(d).cast("long").alias("asOf"), *part.columns))
+        out = part if out is None else out.unionByName(part)
+    return out

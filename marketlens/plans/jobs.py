@@ -337,3 +337,96 @@ def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.sources import ingest
     classified, files = classified_dump_elements(spark, data_dir)
     return ingest.dump_ingest_counts(classified, files)
+
+
+# ------------------------------------------------------------ checks, snapshots, merges
+
+def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_checks(*read_tables(spark, data_dir, "bets", "contracts"))
+
+
+def churn_features_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    bets, contracts, comments = _bcc(spark, data_dir)
+    return features.rolling_churn_features(bets, contracts, comments, features.snapshot_dates())
+
+
+MERGE_CUTOFF_MS = 1_717_200_000_000  # 2024-06-01 00:00 UTC
+
+
+def profits_incremental_merge(spark: SparkSession, data_dir: str,
+                              cutoff: int = MERGE_CUTOFF_MS) -> DataFrame:
+    """Profits built from bets before ``cutoff``, then the later bets merged in as one batch."""
+    from marketlens.operators import incremental
+    bets, contracts = read_tables(spark, data_dir, "bets", "contracts")
+    old, batch = incremental.split_by_time(bets, cutoff)
+    current = materialize(profits.position_profits(old, contracts))
+    return incremental.merge_profits(current, bets, contracts, batch)
+
+
+def incremental_churn_features(spark: SparkSession, data_dir: str,
+                               cutoff: int = MERGE_CUTOFF_MS) -> DataFrame:
+    """Features built from rows before ``cutoff``, then all later rows merged as one batch."""
+    from marketlens.operators import incremental
+    bets, contracts, comments = _bcc(spark, data_dir)
+    parts = [incremental.split_by_time(t, cutoff) for t in (bets, contracts, comments)]
+    (ob, nb), (oc, nc), (om, nm) = parts
+    current = materialize(features.churn_features(ob, oc, om))
+    return incremental.merge_features(current, bets, contracts, comments, (nb, nm, nc))
+
+
+# ------------------------------------------------------------ streams
+
+def stream_ingest_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw bet export into typed rows, with state in a fresh shared folder."""
+    from marketlens.streaming import bet_stream
+    state = bet_stream.fresh_state_dir(spark, "stream-ingest-bets")
+    return bet_stream.stream_ingest_bets(spark, data_dir, state)
+
+
+def _streamed_bet_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    from marketlens.streaming import bet_stream
+    state = bet_stream.fresh_state_dir(spark, name)
+    bet_stream.maintain_bet_state(spark, data_dir, state)
+    return state
+
+
+def daily_active_bettors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import bet_stream
+    return bet_stream.daily_active_bettors(spark, _streamed_bet_state(spark, data_dir, "daily-bettors"))
+
+
+def live_user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import bet_stream
+    return bet_stream.live_user_streaks(spark, _streamed_bet_state(spark, data_dir, "user-streaks"))
+
+
+def betting_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import bet_stream
+    return bet_stream.betting_sessions(spark, _streamed_bet_state(spark, data_dir, "sessions"))
+
+
+# ------------------------------------------------------------ whole study from dumps
+
+def typed_tables_from_dumps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Typed bets, contracts and comments built from the JSON-array dumps."""
+    from pyspark.sql import functions as F
+
+    from marketlens.sources import ingest
+    classified, _ = classified_dump_elements(spark, data_dir)
+    accepted = classified.where(F.col("status") == "accepted")
+    out = {}
+    for kind in ingest.KINDS:
+        rows = accepted.where(F.col("kind") == kind).select(f"{kind}.*")
+        if kind == "bets":
+            rows = rows.withColumn("isRedemption", F.lit(None).cast("boolean"))
+        out[kind] = rows
+    return out
+
+
+def dump_to_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dumps -> typed tables -> features -> study table -> filter -> classifier scores."""
+    t = {k: materialize(v) for k, v in typed_tables_from_dumps(spark, data_dir).items()}
+    feats = materialize(features.churn_features(t["bets"], t["contracts"], t["comments"]))
+    st = study.churn_study_table(feats, t["bets"])
+    filt = materialize(study.churn_study_filtered(st, feats))
+    return models.churn_risk_scores(filt)

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "marketlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     UTC session time zone, adaptive execution with skew-join splitting, and
@@ -25,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
