@@ -64,7 +64,8 @@ class AnchoredBets:
 
 
 def anchored_bets(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
-                  horizons: Sequence[int] = HORIZONS, salts: int = DEFAULT_SALTS) -> AnchoredBets:
+                  horizons: Sequence[int] = HORIZONS, salts: int = DEFAULT_SALTS,
+                  materialize_anchors: bool = True) -> AnchoredBets:
     """Cohort users (judged over all bets) that have a known-contract bet.
 
     The cohort test uses every bet; the anchor uses only known-contract
@@ -75,6 +76,11 @@ def anchored_bets(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
     latest = kb.groupBy("userId").agg(F.max("createdTime").alias("anchor"))
     anchors = (latest.join(cohort, "userId", "inner")
                .withColumn("daysSinceLastBet", whole_days(lit_ms(as_of), F.col("anchor"))))
+    if materialize_anchors:
+        # One small row per cohort user, read by every metric family below:
+        # computing it once keeps the later plans short.
+        from marketlens.plans.materialize import materialize
+        anchors = materialize(anchors)
     joined = salted_lookup(kb, anchors.select("userId", "anchor"), "userId", "userId",
                            ["contractId", "createdTime"], salts)
     t = F.col("createdTime")
