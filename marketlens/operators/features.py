@@ -31,7 +31,7 @@ from marketlens.config import AS_OF_MS, DAY_MS, HORIZONS, STREAK_GAP_MS
 from marketlens.functions.quantiles import bucketed_median_floor, weighted_median
 from marketlens.functions.time import floor_div, lit_ms, utc_day, whole_days
 from marketlens.operators.cohort import churn_cohort
-from marketlens.operators.joins import DEFAULT_SALTS, salted_lookup
+from marketlens.operators.joins import DEFAULT_SALTS, user_lookup
 
 
 def known_contract_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -61,6 +61,7 @@ class AnchoredBets:
     anchors: DataFrame
     bets: DataFrame
     horizons: tuple[int, ...]
+    anchor_rows: int | None = None
 
 
 def anchored_bets(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
@@ -81,13 +82,51 @@ def anchored_bets(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
         # computing it once keeps the later plans short.
         from marketlens.plans.materialize import materialize
         anchors = materialize(anchors)
-    joined = salted_lookup(kb, anchors.select("userId", "anchor"), "userId", "userId",
-                           ["contractId", "createdTime"], salts)
+        anchor_rows = anchors.count()
+    else:
+        anchor_rows = None
+    joined = user_lookup(kb, anchors.select("userId", "anchor"), "userId", "userId",
+                         ["contractId", "createdTime"], anchor_rows, salts)
     t = F.col("createdTime")
     flags = {f"in_{n}": t >= F.col("anchor") - lit_ms(n * DAY_MS) for n in horizons}
     joined = joined.withColumns(flags).withColumn(
         "marketAge", t - F.col("contractCreatedTime"))
-    return AnchoredBets(anchors, joined, tuple(horizons))
+    return AnchoredBets(anchors, joined, tuple(horizons), anchor_rows)
+
+
+# Grouping ids of the four bet summaries (bit set = column not grouped, in the
+# order userId, day, contractId, ageDay).
+_BY_DAY, _BY_MARKET, _BY_AGE_DAY, _BY_USER = 3, 5, 6, 7
+
+
+def bet_summaries(ab: AnchoredBets) -> DataFrame:
+    """All per-user bet summaries in one pass, as one grouping-sets aggregate.
+
+    One scan and one shuffle of pre-aggregated rows serve four levels:
+    (user, UTC day), (user, market), (user, market-age day) and (user).
+    Every consumer filters this result by ``gid``; Spark reuses the single
+    exchange for all of them.
+    """
+    t, age = F.col("createdTime"), F.col("marketAge")
+    rows = ab.bets.select("userId", "contractId", "createdTime", "marketAge",
+                          *[f"in_{n}" for n in ab.horizons],
+                          utc_day(t).alias("day"), floor_div(age, DAY_MS).alias("ageDay"))
+    aggs = [F.grouping_id().alias("gid"), F.min(t).alias("first"), F.max(t).alias("last")]
+    for n in ab.horizons:
+        w = F.col(f"in_{n}")
+        a = F.when(w, age)
+        aggs += [F.count_if(w).alias(f"n_{n}"), F.min(a).alias(f"lo_{n}"), F.max(a).alias(f"hi_{n}"),
+                 F.stddev_samp(a).alias(f"sd_{n}")]
+    return rows.groupingSets(
+        [["userId", "day"], ["userId", "contractId"], ["userId", "ageDay"], ["userId"]],
+        "userId", "day", "contractId", "ageDay").agg(*aggs)
+
+
+def _per_day(ab: AnchoredBets) -> DataFrame:
+    """One row per (user, UTC day) with a timed bet: first, last, window counts."""
+    s = bet_summaries(ab)
+    return (s.where((F.col("gid") == _BY_DAY) & F.col("day").isNotNull())
+            .select("userId", "day", "first", "last", *[f"n_{n}" for n in ab.horizons]))
 
 
 def bet_activity(ab: AnchoredBets) -> DataFrame:
@@ -104,14 +143,6 @@ def bet_activity(ab: AnchoredBets) -> DataFrame:
     return days.groupBy("userId").agg(*aggs)
 
 
-def _per_day(ab: AnchoredBets) -> DataFrame:
-    t = F.col("createdTime")
-    return (ab.bets.where(t.isNotNull())
-            .groupBy("userId", utc_day(t).alias("day"))
-            .agg(F.min(t).alias("first"), F.max(t).alias("last"),
-                 *[F.count_if(F.col(f"in_{n}")).alias(f"n_{n}") for n in ab.horizons]))
-
-
 def streak_from_days(days: DataFrame, gap_ms: int = STREAK_GAP_MS,
                      keys: Sequence[str] = ("userId",)) -> DataFrame:
     """Whole days of the run of bets ending at each key's latest bet.
@@ -146,8 +177,9 @@ def bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
     Median is exact (mean of the two middle counts), std is the sample std
     (NULL for one market).
     """
-    per_market = ab.bets.groupBy("userId", "contractId").agg(
-        *[F.count_if(F.col(f"in_{n}")).alias(f"c_{n}") for n in ab.horizons])
+    per_market = (bet_summaries(ab).where(F.col("gid") == _BY_MARKET)
+                  .select("userId", "contractId",
+                          *[F.col(f"n_{n}").alias(f"c_{n}") for n in ab.horizons]))
     aggs = []
     for n in ab.horizons:
         c = F.when(F.col(f"c_{n}") > 0, F.col(f"c_{n}"))
@@ -176,20 +208,16 @@ def market_age_stats(ab: AnchoredBets) -> DataFrame:
     Each statistic is computed in milliseconds and floored to days
     afterwards (toward minus infinity). Bets count, not markets.
     """
-    age = F.col("marketAge")
+    summaries = bet_summaries(ab)
     aggs = []
     for n in ab.horizons:
-        a = F.when(F.col(f"in_{n}"), age)
-        aggs += [floor_div(F.stddev_samp(a), DAY_MS).alias(f"stdMarketAgeLast{n}Days"),
-                 floor_div(F.min(a), DAY_MS).alias(f"minMarketAgeLast{n}Days"),
-                 floor_div(F.max(a), DAY_MS).alias(f"maxMarketAgeLast{n}Days")]
-    stats = ab.bets.groupBy("userId").agg(*aggs)
-    buckets = (ab.bets.where(age.isNotNull())
-               .groupBy("userId", floor_div(age, DAY_MS).alias("ageDay"))
-               .agg(*[e for n in ab.horizons for e in (
-                   F.count_if(F.col(f"in_{n}")).alias(f"k_{n}"),
-                   F.min(F.when(F.col(f"in_{n}"), age)).alias(f"lo_{n}"),
-                   F.max(F.when(F.col(f"in_{n}"), age)).alias(f"hi_{n}"))]))
+        aggs += [floor_div(F.col(f"sd_{n}"), DAY_MS).alias(f"stdMarketAgeLast{n}Days"),
+                 floor_div(F.col(f"lo_{n}"), DAY_MS).alias(f"minMarketAgeLast{n}Days"),
+                 floor_div(F.col(f"hi_{n}"), DAY_MS).alias(f"maxMarketAgeLast{n}Days")]
+    stats = summaries.where(F.col("gid") == _BY_USER).select("userId", *aggs)
+    buckets = summaries.where((F.col("gid") == _BY_AGE_DAY) & F.col("ageDay").isNotNull()).select(
+        "userId", "ageDay",
+        *[c for n in ab.horizons for c in (F.col(f"n_{n}").alias(f"k_{n}"), f"lo_{n}", f"hi_{n}")])
     for n in ab.horizons:
         med = bucketed_median_floor(buckets, ["userId"], "ageDay", f"k_{n}", f"lo_{n}", f"hi_{n}",
                                     DAY_MS, f"medianMarketAgeLast{n}Days")
@@ -202,12 +230,12 @@ def market_age_stats(ab: AnchoredBets) -> DataFrame:
 
 
 def _anchored_rows(rows: DataFrame, user_col: str, anchors: DataFrame, horizons: Sequence[int],
-                   bounded: bool, salts: int) -> DataFrame:
+                   bounded: bool, salts: int, anchor_rows: int | None) -> DataFrame:
     """Rows of a user-keyed table joined to anchors, cut to the longest window."""
     t = F.col("createdTime")
     longest = max(horizons)
-    joined = salted_lookup(rows, anchors.select("userId", "anchor"), user_col, "userId",
-                           ["id"], salts)
+    joined = user_lookup(rows, anchors.select("userId", "anchor"), user_col, "userId",
+                         ["id"], anchor_rows, salts)
     cond = t >= F.col("anchor") - lit_ms(longest * DAY_MS)
     if bounded:
         cond = cond & (t <= F.col("anchor"))
@@ -223,14 +251,15 @@ def _window(n: int, bounded: bool) -> Column:
 
 
 def comment_metrics(comments: DataFrame, anchors: DataFrame, horizons: Sequence[int] = HORIZONS,
-                    bounded: bool = False, salts: int = DEFAULT_SALTS) -> DataFrame:
+                    bounded: bool = False, salts: int = DEFAULT_SALTS,
+                    anchor_rows: int | None = None) -> DataFrame:
     """Comments written and likes received from ``anchor - N days`` on.
 
     Without ``bounded`` there is no upper bound, so comments written after
     the last bet count too. Null likes are skipped; no comments give 0.
     """
     rows = _anchored_rows(comments.select("id", "userId", "likes", "createdTime"), "userId",
-                          anchors, horizons, bounded, salts)
+                          anchors, horizons, bounded, salts, anchor_rows)
     aggs = []
     for n in horizons:
         w = _window(n, bounded)
@@ -243,10 +272,11 @@ def comment_metrics(comments: DataFrame, anchors: DataFrame, horizons: Sequence[
 
 
 def contract_metrics(contracts: DataFrame, anchors: DataFrame, horizons: Sequence[int] = HORIZONS,
-                     bounded: bool = False, salts: int = DEFAULT_SALTS) -> DataFrame:
+                     bounded: bool = False, salts: int = DEFAULT_SALTS,
+                     anchor_rows: int | None = None) -> DataFrame:
     """Contracts of any type the user created from ``anchor - N days`` on."""
     rows = _anchored_rows(contracts.select("id", F.col("creatorId").alias("userId"), "createdTime"),
-                          "userId", anchors, horizons, bounded, salts)
+                          "userId", anchors, horizons, bounded, salts, anchor_rows)
     agg = rows.groupBy("userId").agg(
         *[F.count_if(_window(n, bounded)).alias(f"numContractsCreatedLast{n}Days") for n in horizons])
     return _fill_zero(anchors.select("userId").join(agg, "userId", "left"),
@@ -286,8 +316,8 @@ def churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
     """
     ab = anchored_bets(bets, contracts, as_of, horizons, salts)
     out = ab.anchors.select("userId", "daysSinceLastBet")
-    parts = [contract_metrics(contracts, ab.anchors, horizons, bounded, salts),
-             comment_metrics(comments, ab.anchors, horizons, bounded, salts),
+    parts = [contract_metrics(contracts, ab.anchors, horizons, bounded, salts, ab.anchor_rows),
+             comment_metrics(comments, ab.anchors, horizons, bounded, salts, ab.anchor_rows),
              bet_activity(ab), recent_streak(ab), bets_per_market_stats(ab), market_age_stats(ab)]
     for p in parts:
         out = out.join(p, "userId", "left")

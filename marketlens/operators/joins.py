@@ -29,3 +29,23 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, left_key: str, right_key:
     if left_key != right_key:
         replicated = replicated.withColumnRenamed(right_key, left_key)
     return salted_rows.join(replicated, [left_key, "_salt"], how).drop("_salt")
+
+
+# Per-user lookups with at most this many rows are broadcast: about 48 bytes
+# per row (id, anchor, day count), so the broadcast stays under ~100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def user_lookup(rows: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
+                spread_by: Sequence[str], lookup_rows: int | None,
+                salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Inner join to a one-row-per-key table, broadcast when its counted size allows.
+
+    ``lookup_rows`` is the exact row count of ``lookup`` (known when it was
+    materialized). Small lookups are broadcast, so the big side is not
+    shuffled at all; larger or uncounted ones use the salted shuffle join.
+    """
+    if lookup_rows is not None and lookup_rows <= MAX_BROADCAST_KEYS:
+        side = lookup if left_key == right_key else lookup.withColumnRenamed(right_key, left_key)
+        return rows.join(F.broadcast(side), left_key, "inner")
+    return salted_lookup(rows, lookup, left_key, right_key, spread_by, salts)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from marketlens.config import ACTIVE_DAYS, AS_OF_MS, OUTLIER_SIGMAS
 from marketlens.functions.distributions import chi2_sf
 from marketlens.functions.quantiles import exact_quantiles
-from marketlens.functions.time import lit_ms, to_timestamp_ms, whole_days
+from marketlens.functions.time import lit_ms, to_timestamp_ms, utc_day, whole_days
 from marketlens.operators.cohort import cohort_condition, inactive_label
 
 # The six activity counts the outlier filter screens.
@@ -298,7 +298,8 @@ def last_bet_weekday_chi_square(filtered: DataFrame, anchors: DataFrame) -> Data
     driver for the tail probability.
     """
     spark: SparkSession = filtered.sparkSession
-    wd = F.weekday(to_timestamp_ms(F.col("anchor"))) + 1
+    # Day 0 of the epoch (1970-01-01) was a Thursday; this is independent of the session zone.
+    wd = F.pmod(utc_day(F.col("anchor")) + 3, F.lit(7)) + 1
     cells = (filtered.select("userId", "inactive").join(anchors.select("userId", "anchor"), "userId")
              .groupBy(wd.alias("weekday"), "inactive").agg(F.count(F.lit(1)).alias("k"))
              .collect())

@@ -4,7 +4,7 @@ import pytest
 
 from builders import HOUR, bets_df, comments_df, contracts_df, days_ago
 from marketlens.config import AS_OF_MS, DAY_MS
-from marketlens.operators import cohort, features
+from marketlens.operators import cohort, features, joins
 
 T = 1717243200000  # 2024-06-01 12:00 UTC
 D = DAY_MS
@@ -89,7 +89,7 @@ def test_anchor_ignores_unknown_contracts(spark):
     assert r[0]["numCommentsLast30Days"] == 0 and r[0]["numContractsCreatedLast7Days"] == 0
 
 
-def test_hot_user_matches_small_users(spark):
+def test_hot_user_matches_small_users(spark, monkeypatch):
     # One user with many bets next to light users: salting must not change answers.
     rows = [("bot", f"m{i % 7}", days_ago(35) + i * 60_000) for i in range(3000)]
     rows += [(f"u{i}", "m1", days_ago(40 + i)) for i in range(5)]
@@ -97,7 +97,9 @@ def test_hot_user_matches_small_users(spark):
     bets = bets_df(spark, rows)
     contracts = contracts_df(spark, [(f"m{i}", "x", days_ago(300)) for i in range(7)])
     a = {r["userId"]: r.asDict() for r in features.churn_features(
-        bets, contracts, comments_df(spark, []), salts=1).collect()}
+        bets, contracts, comments_df(spark, [])).collect()}
+    # Force the salted shuffle join instead of the broadcast one.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     b = {r["userId"]: r.asDict() for r in features.churn_features(
         bets, contracts, comments_df(spark, []), salts=16).collect()}
     assert a.keys() == b.keys() and a["bot"]["numBetsLast7Days"] == 3000
