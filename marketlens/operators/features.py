@@ -383,20 +383,29 @@ def snapshot_dates(first_month: str = "2023-01", last_month: str = "2024-07") ->
 
 def rolling_churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
                            snapshots: Sequence[int], horizons: Sequence[int] = HORIZONS,
-                           salts: int = DEFAULT_SALTS) -> DataFrame:
+                           salts: int = DEFAULT_SALTS, parallel: int = 4) -> DataFrame:
     """The feature table at each snapshot D, from rows created before D, with as-of D.
 
     The ``createdTime < D`` filters reach the Parquet scans. Each snapshot
     is computed as its own job and checkpointed (``materialize``), which
     keeps every plan the size of one feature build; the small per-snapshot
-    results are then unioned.
+    results are then unioned. ``parallel`` snapshots are submitted at once.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from marketlens.plans.materialize import materialize
-    out = None
-    for d in snapshots:
+
+    def build(d: int) -> DataFrame:
         t = F.col("createdTime")
         part = churn_features(bets.where(t < d), contracts.where(t < d), comments.where(t < d),
                               as_of=d, horizons=horizons, salts=salts)
-        part = materialize(part.select(F.lit(d).cast("long").alias("asOf"), *part.columns))
-        out = part if out is None else out.unionByName(part)
+        return materialize(part.select(F.lit(d).cast("long").alias("asOf"), *part.columns))
+
+    # Snapshots are independent jobs; submitting a few at once keeps the
+    # cluster busy while each one waits on its own small stages.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = list(pool.map(build, snapshots))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out

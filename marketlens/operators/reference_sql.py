@@ -109,7 +109,8 @@ def all_sql() -> dict[str, str]:
         "user_activity_span", "churn_cohort", "churn_features", "churn_features_bounded",
         "position_profits", "position_cash_flows", "user_profit_totals", "tag_profits",
         "market_bet_summary", "orphan_bets", "duplicate_bet_report", "user_tag_diversity",
-        "ordered_user_bets", "betting_sessions", "daily_active_bettors", "live_user_streaks")}
+        "ordered_user_bets", "betting_sessions", "daily_active_bettors", "live_user_streaks",
+        "resolution_outcomes_before_churn")}
     out.update({name: family_sql(name) for name in FAMILY_COLUMNS})
     out.update({
         "churn_study_table": churn_study_table_sql(),

@@ -430,3 +430,15 @@ def dump_to_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     st = study.churn_study_table(feats, t["bets"])
     filt = materialize(study.churn_study_filtered(st, feats))
     return models.churn_risk_scores(filt)
+
+
+def resolution_outcomes_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature-population user: markets won, lost or settled without a winner in the
+    30 days before the last bet, next to the inactive label -- do losses precede leaving?"""
+    from pyspark.sql import functions as F
+
+    bets, contracts = read_tables(spark, data_dir, "bets", "contracts")
+    anchors = features.anchored_bets(bets, contracts).anchors
+    out = profits.resolution_outcomes_before_anchor(bets, contracts, anchors)
+    label = anchors.select("userId", cohort.inactive_label(F.col("daysSinceLastBet")).alias("inactive"))
+    return out.join(label, "userId")
