@@ -442,3 +442,9 @@ def resolution_outcomes_before_churn(spark: SparkSession, data_dir: str) -> Data
     out = profits.resolution_outcomes_before_anchor(bets, contracts, anchors)
     label = anchors.select("userId", cohort.inactive_label(F.col("daysSinceLastBet")).alias("inactive"))
     return out.join(label, "userId")
+
+
+def preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows of the study table in user order: a quick look at the data."""
+    s = study_tables(spark, data_dir)
+    return s.study.orderBy("userId").limit(rows)
