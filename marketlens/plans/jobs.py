@@ -258,10 +258,11 @@ def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tree_predictions(filtered: DataFrame):
-    forest = materialize(models.forest_regression(filtered))
-    boosted = materialize(models.boosted_regression(filtered))
-    classes = materialize(models.forest_classification(filtered))
-    return forest, boosted, classes
+    """Test predictions of the three tree models, fitted concurrently and kept for scoring."""
+    from concurrent.futures import ThreadPoolExecutor
+    fits = [models.forest_regression, models.boosted_regression, models.forest_classification]
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        return tuple(pool.map(lambda fit: materialize(fit(filtered)), fits))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
