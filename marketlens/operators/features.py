@@ -5,18 +5,25 @@ user's latest bet on a known contract (the *anchor*): bets, betting days,
 markets and bets per market, market ages, comments and created contracts,
 plus the most recent daily streak and the days since the anchor.
 
-Every statistic is built from map-side-combinable aggregates or from small
+One build can serve several snapshot instants at once. Every row carries
+the index of the first snapshot it belongs to (the first instant after its
+time, and after its contract's creation for bets); small per-user summaries
+are then fanned out to the later snapshots with ``explode`` of an index
+range, and raw bets and comments only to the snapshots whose 30-day window
+holds them. The single-snapshot table is the same build with one instant
+and no time cut.
+
+Every statistic comes from map-side-combinable aggregates or from small
 pre-aggregated rows (one per user and day, user and market, or user and
 market-age day), so a user owning a large share of all bets never has its
 raw history gathered in a single task:
 
-* per user and UTC day: bet counts, first and last time -> betting days and
-  the streak (a day never contains a gap over 24 h, so runs break only
-  between days);
+* per user and UTC day: first and last time -> betting days and the streak
+  (a day never contains a gap over 24 h, so runs break only between days);
 * per user and market: window bet counts -> markets, spread of bets per
   market, exact median from a (count, frequency) table;
 * per user and market-age day: counts and extremes -> exact floored median
-  of market ages; std, min and max come straight from the bet rows.
+  of market ages; std, min and max come from the same pass.
 """
 
 from __future__ import annotations
@@ -30,9 +37,48 @@ from pyspark.sql import functions as F
 from marketlens.config import AS_OF_MS, DAY_MS, HORIZONS, STREAK_GAP_MS
 from marketlens.functions.quantiles import bucketed_median_floor, weighted_median
 from marketlens.functions.time import floor_div, lit_ms, utc_day, whole_days
-from marketlens.operators.cohort import churn_cohort
+from marketlens.operators.cohort import cohort_condition
 from marketlens.operators.joins import DEFAULT_SALTS, user_lookup
 
+SNAP = "_snap"
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """Analysis instants. With ``cut``, snapshot D sees only rows created before D."""
+
+    instants: tuple[int, ...]
+    cut: bool
+
+    @property
+    def n(self) -> int:
+        return len(self.instants)
+
+    def first_index(self, *times: Column) -> Column:
+        """Index of the first snapshot a row with these times belongs to (n = none).
+
+        Without ``cut`` every row belongs to every snapshot. With ``cut`` a
+        row belongs from the first instant later than all of its times; a
+        row with a missing time belongs nowhere.
+        """
+        if not self.cut:
+            return F.lit(0)
+        arr = F.array(*[F.lit(d).cast("long") for d in self.instants])
+        latest = F.greatest(*times) if len(times) > 1 else times[0]
+        missing = F.lit(False)
+        for t in times:
+            missing = missing | t.isNull()
+        return F.when(missing, F.lit(self.n)).otherwise(
+            F.size(F.filter(arr, lambda d: d <= latest)))
+
+    def indices_from(self, first: Column) -> Column:
+        """Snapshot indices ``first .. n-1`` (empty when ``first`` is n)."""
+        return F.when(first <= self.n - 1, F.sequence(first, F.lit(self.n - 1))).otherwise(
+            F.array().cast("array<int>"))
+
+    def instant(self, idx: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(d).cast("long") for d in self.instants]), idx + 1)
+
 
 def known_contract_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Bets whose contract id matches a contract, with that contract's creation time.
@@ -49,98 +95,145 @@ def known_contract_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AnchoredBets:
-    """The feature population and its known-contract bets.
-
-    ``anchors``: one row per user in the population -- ``userId``,
-    ``anchor`` (latest known-contract bet time) and ``daysSinceLastBet``.
-    ``bets``: the population's known-contract bets with ``anchor`` and one
-    boolean ``in_<N>`` column per horizon (``createdTime >= anchor - N days``,
-    no upper bound), plus ``marketAge`` (bet time minus contract creation).
+    """The feature population and the bets inside its windows.
+
+    ``keyed_anchors``: one row per (user, snapshot index) in the population
+    with ``anchor`` (latest known-contract bet time), ``asOf`` and
+    ``daysSinceLastBet``. ``bets``: known-contract bets in the longest
+    window of some snapshot, one row per (bet, snapshot), with ``anchor``,
+    one boolean ``in_<N>`` column per horizon (``createdTime >= anchor - N
+    days``, no upper bound) and ``marketAge`` (bet time minus contract
+    creation). ``known``: all known-contract bets with their first snapshot
+    index, for whole-history statistics.
     """
 
-    anchors: DataFrame
+    keyed_anchors: DataFrame
     bets: DataFrame
+    known: DataFrame
+    anchor_map: DataFrame
     horizons: tuple[int, ...]
+    snapshots: Snapshots
     anchor_rows: int | None = None
 
+    @property
+    def single(self) -> bool:
+        return not self.snapshots.cut and self.snapshots.n == 1
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Public form of a keyed result: drop the index for one snapshot, else name it asOf."""
+        if self.single:
+            return df.drop(SNAP)
+        cols = [c for c in df.columns if c not in (SNAP, "asOf")]
+        return df.select(self.snapshots.instant(F.col(SNAP)).alias("asOf"), *cols)
+
+    @property
+    def anchors(self) -> DataFrame:
+        return self.finish(self.keyed_anchors.drop("asOf"))
+
 
 def anchored_bets(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
                   horizons: Sequence[int] = HORIZONS, salts: int = DEFAULT_SALTS,
-                  materialize_anchors: bool = True) -> AnchoredBets:
-    """Cohort users (judged over all bets) that have a known-contract bet.
+                  materialize_anchors: bool = True,
+                  snapshots: Snapshots | None = None) -> AnchoredBets:
+    """Cohort users (judged over all their bets) that have a known-contract bet.
 
     The cohort test uses every bet; the anchor uses only known-contract
     bets, so ``daysSinceLastBet`` can differ from the cohort's recency.
     """
-    kb = known_contract_bets(bets, contracts)
-    cohort = churn_cohort(bets, as_of).select("userId")
-    latest = kb.groupBy("userId").agg(F.max("createdTime").alias("anchor"))
-    anchors = (latest.join(cohort, "userId", "inner")
-               .withColumn("daysSinceLastBet", whole_days(lit_ms(as_of), F.col("anchor"))))
+    snaps = snapshots or Snapshots((as_of,), cut=False)
+    horizons = tuple(horizons)
+    t = F.col("createdTime")
+
+    # Cohort: first and last bet per (user, snapshot), from per-(user, first index) extremes.
+    span0 = (bets.where(t.isNotNull()).withColumn("_i0", snaps.first_index(t))
+             .groupBy("userId", "_i0").agg(F.min(t).alias("_first"), F.max(t).alias("_last")))
+    span = (span0.select("userId", "_first", "_last",
+                         F.explode(snaps.indices_from(F.col("_i0"))).alias(SNAP))
+            .groupBy("userId", SNAP).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    d = snaps.instant(F.col(SNAP))
+    cohort = span.where(cohort_condition(whole_days(d, F.col("_first")), whole_days(d, F.col("_last"))))
+
+    # Anchors: latest known-contract bet per (user, snapshot).
+    kb = known_contract_bets(bets, contracts).withColumn(
+        "_k0", snaps.first_index(t, F.col("contractCreatedTime")))
+    latest0 = kb.groupBy("userId", "_k0").agg(F.max(t).alias("_a"))
+    latest = (latest0.select("userId", "_a", F.explode(snaps.indices_from(F.col("_k0"))).alias(SNAP))
+              .groupBy("userId", SNAP).agg(F.max("_a").alias("anchor")))
+    anchors = (latest.join(cohort.select("userId", SNAP), ["userId", SNAP], "inner")
+               .withColumn("asOf", d)
+               .withColumn("daysSinceLastBet", whole_days(F.col("asOf"), F.col("anchor"))))
+    anchor_rows = None
     if materialize_anchors:
-        # One small row per cohort user, read by every metric family below:
-        # computing it once keeps the later plans short.
+        # Small (one row per cohort user and snapshot) and read by every
+        # metric family: computed once, and counted to pick the join below.
         from marketlens.plans.materialize import materialize
         anchors = materialize(anchors)
         anchor_rows = anchors.count()
-    else:
-        anchor_rows = None
-    joined = user_lookup(kb, anchors.select("userId", "anchor"), "userId", "userId",
-                         ["contractId", "createdTime"], anchor_rows, salts)
-    t = F.col("createdTime")
-    flags = {f"in_{n}": t >= F.col("anchor") - lit_ms(n * DAY_MS) for n in horizons}
-    joined = joined.withColumns(flags).withColumn(
-        "marketAge", t - F.col("contractCreatedTime"))
-    return AnchoredBets(anchors, joined, tuple(horizons), anchor_rows)
+
+    # Per user, the anchor of each snapshot (at most one entry per snapshot).
+    amap = anchors.groupBy("userId").agg(
+        F.map_from_entries(F.collect_list(F.struct(SNAP, "anchor"))).alias("_amap"))
+    longest = max(horizons)
+    rows = user_lookup(kb, amap, "userId", "userId", ["contractId", "createdTime"], anchor_rows, salts)
+    in_window = snaps.indices_from(F.col("_k0"))
+    wins = F.filter(in_window, lambda i: F.map_contains_key(F.col("_amap"), i)
+                    & (t >= F.col("_amap")[i] - lit_ms(longest * DAY_MS)))
+    wb = (rows.select("userId", "contractId", "createdTime", "contractCreatedTime", "_amap",
+                      F.explode(wins).alias(SNAP))
+          .withColumn("anchor", F.col("_amap")[F.col(SNAP)]).drop("_amap"))
+    wb = wb.withColumns({f"in_{n}": t >= F.col("anchor") - lit_ms(n * DAY_MS) for n in horizons})
+    wb = wb.withColumn("marketAge", t - F.col("contractCreatedTime"))
+    return AnchoredBets(anchors, wb, kb, amap, horizons, snaps, anchor_rows)
 
 
 # Grouping ids of the four bet summaries (bit set = column not grouped, in the
-# order userId, day, contractId, ageDay).
+# order userId, snapshot, day, contractId, ageDay).
 _BY_DAY, _BY_MARKET, _BY_AGE_DAY, _BY_USER = 3, 5, 6, 7
 
 
 def bet_summaries(ab: AnchoredBets) -> DataFrame:
-    """All per-user bet summaries in one pass, as one grouping-sets aggregate.
+    """All per-user window summaries in one pass, as one grouping-sets aggregate.
 
     One scan and one shuffle of pre-aggregated rows serve four levels:
-    (user, UTC day), (user, market), (user, market-age day) and (user).
-    Every consumer filters this result by ``gid``; Spark reuses the single
-    exchange for all of them.
+    (user, UTC day), (user, market), (user, market-age day) and (user),
+    each within a snapshot. Every consumer filters this result by ``gid``;
+    Spark reuses the single exchange for all of them.
     """
     t, age = F.col("createdTime"), F.col("marketAge")
-    rows = ab.bets.select("userId", "contractId", "createdTime", "marketAge",
+    rows = ab.bets.select("userId", SNAP, "contractId", "createdTime", "marketAge",
                           *[f"in_{n}" for n in ab.horizons],
                           utc_day(t).alias("day"), floor_div(age, DAY_MS).alias("ageDay"))
-    aggs = [F.grouping_id().alias("gid"), F.min(t).alias("first"), F.max(t).alias("last")]
+    aggs = [F.grouping_id().alias("gid")]
     for n in ab.horizons:
         w = F.col(f"in_{n}")
         a = F.when(w, age)
         aggs += [F.count_if(w).alias(f"n_{n}"), F.min(a).alias(f"lo_{n}"), F.max(a).alias(f"hi_{n}"),
                  F.stddev_samp(a).alias(f"sd_{n}")]
     return rows.groupingSets(
-        [["userId", "day"], ["userId", "contractId"], ["userId", "ageDay"], ["userId"]],
-        "userId", "day", "contractId", "ageDay").agg(*aggs)
+        [["userId", SNAP, "day"], ["userId", SNAP, "contractId"], ["userId", SNAP, "ageDay"],
+         ["userId", SNAP]],
+        "userId", SNAP, "day", "contractId", "ageDay").agg(*aggs)
 
 
-def _per_day(ab: AnchoredBets) -> DataFrame:
-    """One row per (user, UTC day) with a timed bet: first, last, window counts."""
-    s = bet_summaries(ab)
-    return (s.where((F.col("gid") == _BY_DAY) & F.col("day").isNotNull())
-            .select("userId", "day", "first", "last", *[f"n_{n}" for n in ab.horizons]))
-
+def _keyed(ab: AnchoredBets, df: DataFrame) -> DataFrame:
+    """Restrict to the population, one row per (user, snapshot)."""
+    return ab.keyed_anchors.select("userId", SNAP).join(df, ["userId", SNAP], "left")
 
-def bet_activity(ab: AnchoredBets) -> DataFrame:
-    """Bets and distinct UTC betting days per window.
 
-    Counted from one row per (user, day), so a 7-day window can touch 8
-    dates.
-    """
-    days = _per_day(ab)
+def _bet_activity(ab: AnchoredBets) -> DataFrame:
+    s = bet_summaries(ab)
+    days = s.where((F.col("gid") == _BY_DAY) & F.col("day").isNotNull())
     aggs = []
     for n in ab.horizons:
         aggs += [F.count_if(F.col(f"n_{n}") > 0).alias(f"bettingDaysLast{n}Days"),
                  F.sum(f"n_{n}").cast("long").alias(f"numBetsLast{n}Days")]
-    return days.groupBy("userId").agg(*aggs)
+    out = _keyed(ab, days.groupBy("userId", SNAP).agg(*aggs))
+    return _fill_zero(out, [c for c in out.columns if c not in ("userId", SNAP)])
+
+
+def bet_activity(ab: AnchoredBets) -> DataFrame:
+    """Bets and distinct UTC betting days per window (a 7-day window can touch 8 dates)."""
+    return ab.finish(_bet_activity(ab))
 
 
 def streak_from_days(days: DataFrame, gap_ms: int = STREAK_GAP_MS,
@@ -166,20 +259,29 @@ def streak_from_days(days: DataFrame, gap_ms: int = STREAK_GAP_MS,
             .select(*keys, floor_div(F.col("_end") - F.col("_start"), DAY_MS).alias("dailyStreak")))
 
 
-def recent_streak(ab: AnchoredBets) -> DataFrame:
-    """``dailyStreak`` over each user's whole known-contract history."""
-    return streak_from_days(_per_day(ab))
+def _recent_streak(ab: AnchoredBets) -> DataFrame:
+    t = F.col("createdTime")
+    per_day0 = (ab.known.where(t.isNotNull())
+                .groupBy("userId", "_k0", utc_day(t).alias("day"))
+                .agg(F.min(t).alias("first"), F.max(t).alias("last")))
+    per_day = per_day0.select("userId", "day", "first", "last",
+                              F.explode(ab.snapshots.indices_from(F.col("_k0"))).alias(SNAP))
+    if not ab.single:
+        per_day = per_day.join(ab.keyed_anchors.select("userId", SNAP), ["userId", SNAP], "left_semi")
+    per_day = per_day.groupBy("userId", SNAP, "day").agg(F.min("first").alias("first"),
+                                                        F.max("last").alias("last"))
+    return _keyed(ab, streak_from_days(per_day, keys=["userId", SNAP]))
 
 
-def bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
-    """Markets bet on per window and the spread of bets per market.
+def recent_streak(ab: AnchoredBets) -> DataFrame:
+    """``dailyStreak`` over each user's whole known-contract history (up to the snapshot)."""
+    return ab.finish(_recent_streak(ab))
 
-    Median is exact (mean of the two middle counts), std is the sample std
-    (NULL for one market).
-    """
+
+def _bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
+    keys = ["userId", SNAP]
     per_market = (bet_summaries(ab).where(F.col("gid") == _BY_MARKET)
-                  .select("userId", "contractId",
-                          *[F.col(f"n_{n}").alias(f"c_{n}") for n in ab.horizons]))
+                  .select(*keys, "contractId", *[F.col(f"n_{n}").alias(f"c_{n}") for n in ab.horizons]))
     aggs = []
     for n in ab.horizons:
         c = F.when(F.col(f"c_{n}") > 0, F.col(f"c_{n}"))
@@ -187,59 +289,78 @@ def bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
                  F.stddev_samp(c).alias(f"stdBetsPerMarket{n}Days"),
                  F.min(c).cast("long").alias(f"minBetsPerMarket{n}Days"),
                  F.max(c).cast("long").alias(f"maxBetsPerMarket{n}Days")]
-    stats = per_market.groupBy("userId").agg(*aggs)
+    stats = per_market.groupBy(*keys).agg(*aggs)
     for n in ab.horizons:
         freq = (per_market.where(F.col(f"c_{n}") > 0)
-                .groupBy("userId", F.col(f"c_{n}").alias("betsInMarket"))
+                .groupBy(*keys, F.col(f"c_{n}").alias("betsInMarket"))
                 .agg(F.count(F.lit(1)).alias("markets")))
-        med = weighted_median(freq, ["userId"], "betsInMarket", "markets",
-                              f"medianBetsPerMarket{n}Days")
-        stats = stats.join(med, "userId", "left")
-    cols = ["userId"]
+        med = weighted_median(freq, keys, "betsInMarket", "markets", f"medianBetsPerMarket{n}Days")
+        stats = stats.join(med, keys, "left")
+    cols = list(keys)
     for n in ab.horizons:
         cols += [f"numMarkets{n}Days", f"medianBetsPerMarket{n}Days", f"stdBetsPerMarket{n}Days",
                  f"minBetsPerMarket{n}Days", f"maxBetsPerMarket{n}Days"]
-    return stats.select(*cols)
+    out = _keyed(ab, stats.select(*cols))
+    return _fill_zero(out, [f"numMarkets{n}Days" for n in ab.horizons])
 
 
-def market_age_stats(ab: AnchoredBets) -> DataFrame:
-    """Median, sample std, min and max of market age over window bets, in whole days.
+def bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
+    """Markets bet on per window and the spread of bets per market.
 
-    Each statistic is computed in milliseconds and floored to days
-    afterwards (toward minus infinity). Bets count, not markets.
+    Median is exact (mean of the two middle counts), std is the sample std
+    (NULL for one market).
     """
+    return ab.finish(_bets_per_market_stats(ab))
+
+
+def _market_age_stats(ab: AnchoredBets) -> DataFrame:
+    keys = ["userId", SNAP]
     summaries = bet_summaries(ab)
     aggs = []
     for n in ab.horizons:
         aggs += [floor_div(F.col(f"sd_{n}"), DAY_MS).alias(f"stdMarketAgeLast{n}Days"),
                  floor_div(F.col(f"lo_{n}"), DAY_MS).alias(f"minMarketAgeLast{n}Days"),
                  floor_div(F.col(f"hi_{n}"), DAY_MS).alias(f"maxMarketAgeLast{n}Days")]
-    stats = summaries.where(F.col("gid") == _BY_USER).select("userId", *aggs)
+    stats = summaries.where(F.col("gid") == _BY_USER).select(*keys, *aggs)
     buckets = summaries.where((F.col("gid") == _BY_AGE_DAY) & F.col("ageDay").isNotNull()).select(
-        "userId", "ageDay",
+        *keys, "ageDay",
         *[c for n in ab.horizons for c in (F.col(f"n_{n}").alias(f"k_{n}"), f"lo_{n}", f"hi_{n}")])
     for n in ab.horizons:
-        med = bucketed_median_floor(buckets, ["userId"], "ageDay", f"k_{n}", f"lo_{n}", f"hi_{n}",
+        med = bucketed_median_floor(buckets, keys, "ageDay", f"k_{n}", f"lo_{n}", f"hi_{n}",
                                     DAY_MS, f"medianMarketAgeLast{n}Days")
-        stats = stats.join(med, "userId", "left")
-    cols = ["userId"]
+        stats = stats.join(med, keys, "left")
+    cols = list(keys)
     for n in ab.horizons:
         cols += [f"medianMarketAgeLast{n}Days", f"stdMarketAgeLast{n}Days",
                  f"minMarketAgeLast{n}Days", f"maxMarketAgeLast{n}Days"]
-    return stats.select(*cols)
+    return _keyed(ab, stats.select(*cols))
+
+
+def market_age_stats(ab: AnchoredBets) -> DataFrame:
+    """Median, sample std, min and max of market age over window bets, in whole days.
 
+    Each statistic is computed in milliseconds and floored to days
+    afterwards (toward minus infinity). Bets count, not markets.
+    """
+    return ab.finish(_market_age_stats(ab))
 
-def _anchored_rows(rows: DataFrame, user_col: str, anchors: DataFrame, horizons: Sequence[int],
-                   bounded: bool, salts: int, anchor_rows: int | None) -> DataFrame:
-    """Rows of a user-keyed table joined to anchors, cut to the longest window."""
+
+def _windowed_rows(rows: DataFrame, ab: AnchoredBets, bounded: bool, salts: int) -> DataFrame:
+    """User-keyed rows (comments, created contracts) fanned out to the snapshots whose
+    longest window holds them, with that snapshot's anchor."""
     t = F.col("createdTime")
-    longest = max(horizons)
-    joined = user_lookup(rows, anchors.select("userId", "anchor"), user_col, "userId",
-                         ["id"], anchor_rows, salts)
-    cond = t >= F.col("anchor") - lit_ms(longest * DAY_MS)
-    if bounded:
-        cond = cond & (t <= F.col("anchor"))
-    return joined.where(cond)
+    longest = max(ab.horizons)
+    rows = rows.withColumn("_r0", ab.snapshots.first_index(t))
+    joined = user_lookup(rows, ab.anchor_map, "userId", "userId", ["id"], ab.anchor_rows, salts)
+
+    def holds(i):
+        a = F.col("_amap")[i]
+        cond = F.map_contains_key(F.col("_amap"), i) & (t >= a - lit_ms(longest * DAY_MS))
+        return cond & (t <= a) if bounded else cond
+
+    wins = F.filter(ab.snapshots.indices_from(F.col("_r0")), holds)
+    out = joined.select(*[c for c in rows.columns if c != "_r0"], "_amap", F.explode(wins).alias(SNAP))
+    return out.withColumn("anchor", F.col("_amap")[F.col(SNAP)]).drop("_amap")
 
 
 def _window(n: int, bounded: bool) -> Column:
@@ -250,37 +371,40 @@ def _window(n: int, bounded: bool) -> Column:
     return cond
 
 
-def comment_metrics(comments: DataFrame, anchors: DataFrame, horizons: Sequence[int] = HORIZONS,
-                    bounded: bool = False, salts: int = DEFAULT_SALTS,
-                    anchor_rows: int | None = None) -> DataFrame:
-    """Comments written and likes received from ``anchor - N days`` on.
-
-    Without ``bounded`` there is no upper bound, so comments written after
-    the last bet count too. Null likes are skipped; no comments give 0.
-    """
-    rows = _anchored_rows(comments.select("id", "userId", "likes", "createdTime"), "userId",
-                          anchors, horizons, bounded, salts, anchor_rows)
+def _comment_metrics(comments: DataFrame, ab: AnchoredBets, bounded: bool, salts: int) -> DataFrame:
+    rows = _windowed_rows(comments.select("id", "userId", "likes", "createdTime"), ab, bounded, salts)
     aggs = []
-    for n in horizons:
+    for n in ab.horizons:
         w = _window(n, bounded)
         aggs += [F.coalesce(F.sum(F.when(w, F.col("likes"))), F.lit(0)).cast("long")
                  .alias(f"numCommentLikesLast{n}Days"),
                  F.count_if(w).alias(f"numCommentsLast{n}Days")]
-    agg = rows.groupBy("userId").agg(*aggs)
-    return _fill_zero(anchors.select("userId").join(agg, "userId", "left"),
-                      [c for c in agg.columns if c != "userId"])
+    agg = rows.groupBy("userId", SNAP).agg(*aggs)
+    return _fill_zero(_keyed(ab, agg), [c for c in agg.columns if c not in ("userId", SNAP)])
+
+
+def comment_metrics(comments: DataFrame, ab: AnchoredBets, bounded: bool = False,
+                    salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Comments written and likes received from ``anchor - N days`` on.
+
+    Without ``bounded`` there is no upper bound, so comments written after
+    the last bet count too. Null likes are skipped; no comments give 0.
+    """
+    return ab.finish(_comment_metrics(comments, ab, bounded, salts))
+
 
+def _contract_metrics(contracts: DataFrame, ab: AnchoredBets, bounded: bool, salts: int) -> DataFrame:
+    rows = _windowed_rows(contracts.select("id", F.col("creatorId").alias("userId"), "createdTime"),
+                          ab, bounded, salts)
+    agg = rows.groupBy("userId", SNAP).agg(
+        *[F.count_if(_window(n, bounded)).alias(f"numContractsCreatedLast{n}Days") for n in ab.horizons])
+    return _fill_zero(_keyed(ab, agg), [c for c in agg.columns if c not in ("userId", SNAP)])
 
-def contract_metrics(contracts: DataFrame, anchors: DataFrame, horizons: Sequence[int] = HORIZONS,
-                     bounded: bool = False, salts: int = DEFAULT_SALTS,
-                     anchor_rows: int | None = None) -> DataFrame:
+
+def contract_metrics(contracts: DataFrame, ab: AnchoredBets, bounded: bool = False,
+                     salts: int = DEFAULT_SALTS) -> DataFrame:
     """Contracts of any type the user created from ``anchor - N days`` on."""
-    rows = _anchored_rows(contracts.select("id", F.col("creatorId").alias("userId"), "createdTime"),
-                          "userId", anchors, horizons, bounded, salts, anchor_rows)
-    agg = rows.groupBy("userId").agg(
-        *[F.count_if(_window(n, bounded)).alias(f"numContractsCreatedLast{n}Days") for n in horizons])
-    return _fill_zero(anchors.select("userId").join(agg, "userId", "left"),
-                      [c for c in agg.columns if c != "userId"])
+    return ab.finish(_contract_metrics(contracts, ab, bounded, salts))
 
 
 def _fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -305,6 +429,23 @@ def feature_columns(horizons: Sequence[int] = HORIZONS) -> list[str]:
     return cols
 
 
+def _features(bets: DataFrame, contracts: DataFrame, comments: DataFrame, snaps: Snapshots,
+              horizons: Sequence[int], bounded: bool,
+              salts: int) -> tuple[AnchoredBets, DataFrame]:
+    ab = anchored_bets(bets, contracts, horizons=horizons, salts=salts, snapshots=snaps)
+    keys = ["userId", SNAP]
+    out = ab.keyed_anchors.select(*keys, "daysSinceLastBet")
+    contracts_in = contracts
+    if snaps.cut:
+        contracts_in = contracts.where(F.col("createdTime").isNotNull())
+    parts = [_contract_metrics(contracts_in, ab, bounded, salts),
+             _comment_metrics(comments, ab, bounded, salts),
+             _bet_activity(ab), _recent_streak(ab), _bets_per_market_stats(ab), _market_age_stats(ab)]
+    for p in parts:
+        out = out.join(p, keys, "left")
+    return ab, out.select(SNAP, *feature_columns(horizons))
+
+
 def churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
                    as_of: int = AS_OF_MS, horizons: Sequence[int] = HORIZONS,
                    bounded: bool = False, salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -314,23 +455,14 @@ def churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
     the anchor, which removes activity after the last bet from the
     predictors.
     """
-    ab = anchored_bets(bets, contracts, as_of, horizons, salts)
-    out = ab.anchors.select("userId", "daysSinceLastBet")
-    parts = [contract_metrics(contracts, ab.anchors, horizons, bounded, salts, ab.anchor_rows),
-             comment_metrics(comments, ab.anchors, horizons, bounded, salts, ab.anchor_rows),
-             bet_activity(ab), recent_streak(ab), bets_per_market_stats(ab), market_age_stats(ab)]
-    for p in parts:
-        out = out.join(p, "userId", "left")
-    activity = [f"bettingDaysLast{n}Days" for n in horizons] + [f"numBetsLast{n}Days" for n in horizons]
-    out = _fill_zero(out, activity)
-    return out.select(*feature_columns(horizons))
+    ab, out = _features(bets, contracts, comments, Snapshots((as_of,), cut=False), horizons,
+                        bounded, salts)
+    return ab.finish(out)
 
 
 def population(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS) -> DataFrame:
     """Users in the feature population with their anchor, for reuse by callers."""
     return anchored_bets(bets, contracts, as_of).anchors
-
-
 def feature_checks(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
                    horizons: Sequence[int] = HORIZONS, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Integrity violations the feature job guards against, one row each.
@@ -383,29 +515,14 @@ def snapshot_dates(first_month: str = "2023-01", last_month: str = "2024-07") ->
 
 def rolling_churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
                            snapshots: Sequence[int], horizons: Sequence[int] = HORIZONS,
-                           salts: int = DEFAULT_SALTS, parallel: int = 4) -> DataFrame:
+                           salts: int = DEFAULT_SALTS) -> DataFrame:
     """The feature table at each snapshot D, from rows created before D, with as-of D.
 
-    The ``createdTime < D`` filters reach the Parquet scans. Each snapshot
-    is computed as its own job and checkpointed (``materialize``), which
-    keeps every plan the size of one feature build; the small per-snapshot
-    results are then unioned. ``parallel`` snapshots are submitted at once.
+    One build serves every snapshot: per-user summaries are fanned out to
+    the snapshots after them, and raw bets and comments only to the
+    snapshots whose windows hold them, so the work grows with the data plus
+    a small multiple of the recent rows, not with data times snapshots.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from marketlens.plans.materialize import materialize
-
-    def build(d: int) -> DataFrame:
-        t = F.col("createdTime")
-        part = churn_features(bets.where(t < d), contracts.where(t < d), comments.where(t < d),
-                              as_of=d, horizons=horizons, salts=salts)
-        return materialize(part.select(F.lit(d).cast("long").alias("asOf"), *part.columns))
-
-    # Snapshots are independent jobs; submitting a few at once keeps the
-    # cluster busy while each one waits on its own small stages.
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        parts = list(pool.map(build, snapshots))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ab, out = _features(bets, contracts, comments, Snapshots(tuple(snapshots), cut=True), horizons,
+                        False, salts)
+    return ab.finish(out)

@@ -37,16 +37,16 @@ def _anchored(spark: SparkSession, data_dir: str) -> features.AnchoredBets:
 
 def comment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     bets, contracts, comments = _bcc(spark, data_dir)
-    anchors = features.anchored_bets(bets, contracts).anchors
-    return features.comment_metrics(comments, anchors).select(
+    ab = features.anchored_bets(bets, contracts)
+    return features.comment_metrics(comments, ab).select(
         "userId", "numCommentLikesLast7Days", "numCommentLikesLast30Days",
         "numCommentsLast7Days", "numCommentsLast30Days")
 
 
 def contract_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     bets, contracts = read_tables(spark, data_dir, "bets", "contracts")
-    anchors = features.anchored_bets(bets, contracts).anchors
-    return features.contract_metrics(contracts, anchors)
+    ab = features.anchored_bets(bets, contracts)
+    return features.contract_metrics(contracts, ab)
 
 
 def bet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
