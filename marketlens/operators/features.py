@@ -54,6 +54,11 @@ class Snapshots:
     def n(self) -> int:
         return len(self.instants)
 
+    @property
+    def single(self) -> bool:
+        """One instant and no time cut: every row belongs to snapshot 0."""
+        return not self.cut and self.n == 1
+
     def first_index(self, *times: Column) -> Column:
         """Index of the first snapshot a row with these times belongs to (n = none).
 
@@ -80,6 +85,19 @@ class Snapshots:
         return F.element_at(F.array(*[F.lit(d).cast("long") for d in self.instants]), idx + 1)
 
 
+def _fan_out(df: DataFrame, snaps: Snapshots, first: str, keys: Sequence[str],
+             aggs: Sequence[Column]) -> DataFrame:
+    """Spread per-(keys, first snapshot) summaries to every later snapshot and merge them.
+
+    With a single uncut snapshot there is nothing to spread: the summaries
+    already are per snapshot 0.
+    """
+    if snaps.single:
+        return df.drop(first).withColumn(SNAP, F.lit(0))
+    spread = df.select("*", F.explode(snaps.indices_from(F.col(first))).alias(SNAP)).drop(first)
+    return spread.groupBy(*keys, SNAP).agg(*aggs)
+
+
 def known_contract_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Bets whose contract id matches a contract, with that contract's creation time.
 
@@ -99,8 +117,9 @@ class AnchoredBets:
 
     ``keyed_anchors``: one row per (user, snapshot index) in the population
     with ``anchor`` (latest known-contract bet time), ``asOf`` and
-    ``daysSinceLastBet``. ``bets``: known-contract bets in the longest
-    window of some snapshot, one row per (bet, snapshot), with ``anchor``,
+    ``daysSinceLastBet``. ``bets``: known-contract bets, one row per (bet,
+    snapshot) -- with several snapshots only those in the longest window of
+    that snapshot, with a single one all of the population's -- with ``anchor``,
     one boolean ``in_<N>`` column per horizon (``createdTime >= anchor - N
     days``, no upper bound) and ``marketAge`` (bet time minus contract
     creation). ``known``: all known-contract bets with their first snapshot
@@ -117,7 +136,7 @@ class AnchoredBets:
 
     @property
     def single(self) -> bool:
-        return not self.snapshots.cut and self.snapshots.n == 1
+        return self.snapshots.single
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Public form of a keyed result: drop the index for one snapshot, else name it asOf."""
@@ -147,18 +166,16 @@ def anchored_bets(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
     # Cohort: first and last bet per (user, snapshot), from per-(user, first index) extremes.
     span0 = (bets.where(t.isNotNull()).withColumn("_i0", snaps.first_index(t))
              .groupBy("userId", "_i0").agg(F.min(t).alias("_first"), F.max(t).alias("_last")))
-    span = (span0.select("userId", "_first", "_last",
-                         F.explode(snaps.indices_from(F.col("_i0"))).alias(SNAP))
-            .groupBy("userId", SNAP).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    span = _fan_out(span0, snaps, "_i0", ["userId"],
+                    [F.min("_first").alias("_first"), F.max("_last").alias("_last")])
     d = snaps.instant(F.col(SNAP))
     cohort = span.where(cohort_condition(whole_days(d, F.col("_first")), whole_days(d, F.col("_last"))))
 
     # Anchors: latest known-contract bet per (user, snapshot).
     kb = known_contract_bets(bets, contracts).withColumn(
         "_k0", snaps.first_index(t, F.col("contractCreatedTime")))
-    latest0 = kb.groupBy("userId", "_k0").agg(F.max(t).alias("_a"))
-    latest = (latest0.select("userId", "_a", F.explode(snaps.indices_from(F.col("_k0"))).alias(SNAP))
-              .groupBy("userId", SNAP).agg(F.max("_a").alias("anchor")))
+    latest0 = kb.groupBy("userId", "_k0").agg(F.max(t).alias("anchor"))
+    latest = _fan_out(latest0, snaps, "_k0", ["userId"], [F.max("anchor").alias("anchor")])
     anchors = (latest.join(cohort.select("userId", SNAP), ["userId", SNAP], "inner")
                .withColumn("asOf", d)
                .withColumn("daysSinceLastBet", whole_days(F.col("asOf"), F.col("anchor"))))
@@ -174,13 +191,21 @@ def anchored_bets(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
     amap = anchors.groupBy("userId").agg(
         F.map_from_entries(F.collect_list(F.struct(SNAP, "anchor"))).alias("_amap"))
     longest = max(horizons)
-    rows = user_lookup(kb, amap, "userId", "userId", ["contractId", "createdTime"], anchor_rows, salts)
-    in_window = snaps.indices_from(F.col("_k0"))
-    wins = F.filter(in_window, lambda i: F.map_contains_key(F.col("_amap"), i)
-                    & (t >= F.col("_amap")[i] - lit_ms(longest * DAY_MS)))
-    wb = (rows.select("userId", "contractId", "createdTime", "contractCreatedTime", "_amap",
-                      F.explode(wins).alias(SNAP))
-          .withColumn("anchor", F.col("_amap")[F.col(SNAP)]).drop("_amap"))
+    if snaps.single:
+        rows = user_lookup(kb, anchors.select("userId", "anchor"), "userId", "userId",
+                           ["contractId", "createdTime"], anchor_rows, salts)
+        # All known bets of the population: the same pass also feeds the streak.
+        wb = rows.select("userId", "contractId", "createdTime", "contractCreatedTime", "anchor",
+                         F.lit(0).alias(SNAP))
+    else:
+        rows = user_lookup(kb, amap, "userId", "userId", ["contractId", "createdTime"],
+                           anchor_rows, salts)
+        in_window = snaps.indices_from(F.col("_k0"))
+        wins = F.filter(in_window, lambda i: F.map_contains_key(F.col("_amap"), i)
+                        & (t >= F.col("_amap")[i] - lit_ms(longest * DAY_MS)))
+        wb = (rows.select("userId", "contractId", "createdTime", "contractCreatedTime", "_amap",
+                          F.explode(wins).alias(SNAP))
+              .withColumn("anchor", F.col("_amap")[F.col(SNAP)]).drop("_amap"))
     wb = wb.withColumns({f"in_{n}": t >= F.col("anchor") - lit_ms(n * DAY_MS) for n in horizons})
     wb = wb.withColumn("marketAge", t - F.col("contractCreatedTime"))
     return AnchoredBets(anchors, wb, kb, amap, horizons, snaps, anchor_rows)
@@ -203,7 +228,7 @@ def bet_summaries(ab: AnchoredBets) -> DataFrame:
     rows = ab.bets.select("userId", SNAP, "contractId", "createdTime", "marketAge",
                           *[f"in_{n}" for n in ab.horizons],
                           utc_day(t).alias("day"), floor_div(age, DAY_MS).alias("ageDay"))
-    aggs = [F.grouping_id().alias("gid")]
+    aggs = [F.grouping_id().alias("gid"), F.min(t).alias("first"), F.max(t).alias("last")]
     for n in ab.horizons:
         w = F.col(f"in_{n}")
         a = F.when(w, age)
@@ -215,9 +240,12 @@ def bet_summaries(ab: AnchoredBets) -> DataFrame:
         "userId", SNAP, "day", "contractId", "ageDay").agg(*aggs)
 
 
-def _keyed(ab: AnchoredBets, df: DataFrame) -> DataFrame:
-    """Restrict to the population, one row per (user, snapshot)."""
-    return ab.keyed_anchors.select("userId", SNAP).join(df, ["userId", SNAP], "left")
+def _population_rows(ab: AnchoredBets, df: DataFrame, zero: bool = False) -> DataFrame:
+    """One row per (user, snapshot) of the population; with ``zero``, missing counts are 0."""
+    out = ab.keyed_anchors.select("userId", SNAP).join(df, ["userId", SNAP], "left")
+    if zero:
+        out = _fill_zero(out, [c for c in df.columns if c not in ("userId", SNAP)])
+    return out
 
 
 def _bet_activity(ab: AnchoredBets) -> DataFrame:
@@ -227,13 +255,12 @@ def _bet_activity(ab: AnchoredBets) -> DataFrame:
     for n in ab.horizons:
         aggs += [F.count_if(F.col(f"n_{n}") > 0).alias(f"bettingDaysLast{n}Days"),
                  F.sum(f"n_{n}").cast("long").alias(f"numBetsLast{n}Days")]
-    out = _keyed(ab, days.groupBy("userId", SNAP).agg(*aggs))
-    return _fill_zero(out, [c for c in out.columns if c not in ("userId", SNAP)])
+    return days.groupBy("userId", SNAP).agg(*aggs)
 
 
 def bet_activity(ab: AnchoredBets) -> DataFrame:
     """Bets and distinct UTC betting days per window (a 7-day window can touch 8 dates)."""
-    return ab.finish(_bet_activity(ab))
+    return ab.finish(_population_rows(ab, _bet_activity(ab), zero=True))
 
 
 def streak_from_days(days: DataFrame, gap_ms: int = STREAK_GAP_MS,
@@ -261,21 +288,26 @@ def streak_from_days(days: DataFrame, gap_ms: int = STREAK_GAP_MS,
 
 def _recent_streak(ab: AnchoredBets) -> DataFrame:
     t = F.col("createdTime")
-    per_day0 = (ab.known.where(t.isNotNull())
-                .groupBy("userId", "_k0", utc_day(t).alias("day"))
+    if ab.single:
+        days = bet_summaries(ab).where((F.col("gid") == _BY_DAY) & F.col("day").isNotNull())
+        return streak_from_days(days.select("userId", SNAP, "day", "first", "last"),
+                                keys=["userId", SNAP])
+    known = ab.known.where(t.isNotNull())
+    if not ab.single:
+        # Only users who are in some snapshot's population need a history.
+        known = known.join(ab.anchor_map.select("userId"), "userId", "left_semi")
+    per_day0 = (known.groupBy("userId", "_k0", utc_day(t).alias("day"))
                 .agg(F.min(t).alias("first"), F.max(t).alias("last")))
-    per_day = per_day0.select("userId", "day", "first", "last",
-                              F.explode(ab.snapshots.indices_from(F.col("_k0"))).alias(SNAP))
+    per_day = _fan_out(per_day0, ab.snapshots, "_k0", ["userId", "day"],
+                       [F.min("first").alias("first"), F.max("last").alias("last")])
     if not ab.single:
         per_day = per_day.join(ab.keyed_anchors.select("userId", SNAP), ["userId", SNAP], "left_semi")
-    per_day = per_day.groupBy("userId", SNAP, "day").agg(F.min("first").alias("first"),
-                                                        F.max("last").alias("last"))
-    return _keyed(ab, streak_from_days(per_day, keys=["userId", SNAP]))
+    return streak_from_days(per_day, keys=["userId", SNAP])
 
 
 def recent_streak(ab: AnchoredBets) -> DataFrame:
     """``dailyStreak`` over each user's whole known-contract history (up to the snapshot)."""
-    return ab.finish(_recent_streak(ab))
+    return ab.finish(_population_rows(ab, _recent_streak(ab)))
 
 
 def _bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
@@ -300,8 +332,7 @@ def _bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
     for n in ab.horizons:
         cols += [f"numMarkets{n}Days", f"medianBetsPerMarket{n}Days", f"stdBetsPerMarket{n}Days",
                  f"minBetsPerMarket{n}Days", f"maxBetsPerMarket{n}Days"]
-    out = _keyed(ab, stats.select(*cols))
-    return _fill_zero(out, [f"numMarkets{n}Days" for n in ab.horizons])
+    return stats.select(*cols)
 
 
 def bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
@@ -310,7 +341,8 @@ def bets_per_market_stats(ab: AnchoredBets) -> DataFrame:
     Median is exact (mean of the two middle counts), std is the sample std
     (NULL for one market).
     """
-    return ab.finish(_bets_per_market_stats(ab))
+    out = _population_rows(ab, _bets_per_market_stats(ab))
+    return ab.finish(_fill_zero(out, [f"numMarkets{n}Days" for n in ab.horizons]))
 
 
 def _market_age_stats(ab: AnchoredBets) -> DataFrame:
@@ -333,7 +365,7 @@ def _market_age_stats(ab: AnchoredBets) -> DataFrame:
     for n in ab.horizons:
         cols += [f"medianMarketAgeLast{n}Days", f"stdMarketAgeLast{n}Days",
                  f"minMarketAgeLast{n}Days", f"maxMarketAgeLast{n}Days"]
-    return _keyed(ab, stats.select(*cols))
+    return stats.select(*cols)
 
 
 def market_age_stats(ab: AnchoredBets) -> DataFrame:
@@ -342,7 +374,7 @@ def market_age_stats(ab: AnchoredBets) -> DataFrame:
     Each statistic is computed in milliseconds and floored to days
     afterwards (toward minus infinity). Bets count, not markets.
     """
-    return ab.finish(_market_age_stats(ab))
+    return ab.finish(_population_rows(ab, _market_age_stats(ab)))
 
 
 def _windowed_rows(rows: DataFrame, ab: AnchoredBets, bounded: bool, salts: int) -> DataFrame:
@@ -350,6 +382,13 @@ def _windowed_rows(rows: DataFrame, ab: AnchoredBets, bounded: bool, salts: int)
     longest window holds them, with that snapshot's anchor."""
     t = F.col("createdTime")
     longest = max(ab.horizons)
+    if ab.single:
+        joined = user_lookup(rows, ab.keyed_anchors.select("userId", "anchor"), "userId", "userId",
+                             ["id"], ab.anchor_rows, salts)
+        cond = t >= F.col("anchor") - lit_ms(longest * DAY_MS)
+        if bounded:
+            cond = cond & (t <= F.col("anchor"))
+        return joined.where(cond).withColumn(SNAP, F.lit(0))
     rows = rows.withColumn("_r0", ab.snapshots.first_index(t))
     joined = user_lookup(rows, ab.anchor_map, "userId", "userId", ["id"], ab.anchor_rows, salts)
 
@@ -379,8 +418,7 @@ def _comment_metrics(comments: DataFrame, ab: AnchoredBets, bounded: bool, salts
         aggs += [F.coalesce(F.sum(F.when(w, F.col("likes"))), F.lit(0)).cast("long")
                  .alias(f"numCommentLikesLast{n}Days"),
                  F.count_if(w).alias(f"numCommentsLast{n}Days")]
-    agg = rows.groupBy("userId", SNAP).agg(*aggs)
-    return _fill_zero(_keyed(ab, agg), [c for c in agg.columns if c not in ("userId", SNAP)])
+    return rows.groupBy("userId", SNAP).agg(*aggs)
 
 
 def comment_metrics(comments: DataFrame, ab: AnchoredBets, bounded: bool = False,
@@ -390,21 +428,20 @@ def comment_metrics(comments: DataFrame, ab: AnchoredBets, bounded: bool = False
     Without ``bounded`` there is no upper bound, so comments written after
     the last bet count too. Null likes are skipped; no comments give 0.
     """
-    return ab.finish(_comment_metrics(comments, ab, bounded, salts))
+    return ab.finish(_population_rows(ab, _comment_metrics(comments, ab, bounded, salts), zero=True))
 
 
 def _contract_metrics(contracts: DataFrame, ab: AnchoredBets, bounded: bool, salts: int) -> DataFrame:
     rows = _windowed_rows(contracts.select("id", F.col("creatorId").alias("userId"), "createdTime"),
                           ab, bounded, salts)
-    agg = rows.groupBy("userId", SNAP).agg(
+    return rows.groupBy("userId", SNAP).agg(
         *[F.count_if(_window(n, bounded)).alias(f"numContractsCreatedLast{n}Days") for n in ab.horizons])
-    return _fill_zero(_keyed(ab, agg), [c for c in agg.columns if c not in ("userId", SNAP)])
 
 
 def contract_metrics(contracts: DataFrame, ab: AnchoredBets, bounded: bool = False,
                      salts: int = DEFAULT_SALTS) -> DataFrame:
     """Contracts of any type the user created from ``anchor - N days`` on."""
-    return ab.finish(_contract_metrics(contracts, ab, bounded, salts))
+    return ab.finish(_population_rows(ab, _contract_metrics(contracts, ab, bounded, salts), zero=True))
 
 
 def _fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -443,6 +480,10 @@ def _features(bets: DataFrame, contracts: DataFrame, comments: DataFrame, snaps:
              _bet_activity(ab), _recent_streak(ab), _bets_per_market_stats(ab), _market_age_stats(ab)]
     for p in parts:
         out = out.join(p, keys, "left")
+    counts = [f"{c}Last{n}Days" for c in ("numContractsCreated", "numCommentLikes", "numComments",
+                                           "bettingDays", "numBets") for n in horizons]
+    counts += [f"numMarkets{n}Days" for n in horizons]
+    out = _fill_zero(out, counts)
     return ab, out.select(SNAP, *feature_columns(horizons))
 
 
