@@ -103,6 +103,72 @@ def train_test_split_sql() -> str:
 FROM filtered"""
 
 
+def bets_trend_line_sql() -> str:
+    return _study_ctes() + """, g AS (
+    SELECT regr_count(numBetsLast30Days, numBetsLast7Days) AS n,
+           regr_slope(numBetsLast30Days, numBetsLast7Days) AS slope,
+           regr_intercept(numBetsLast30Days, numBetsLast7Days) AS intercept,
+           regr_avgx(numBetsLast30Days, numBetsLast7Days) AS meanX,
+           regr_sxx(numBetsLast30Days, numBetsLast7Days) AS sxx,
+           regr_syy(numBetsLast30Days, numBetsLast7Days) AS syy,
+           regr_sxy(numBetsLast30Days, numBetsLast7Days) AS sxy
+    FROM filtered)
+SELECT CAST(n AS BIGINT) AS n,
+       CASE WHEN sxx > 0 AND n >= 3 THEN slope END AS slope,
+       CASE WHEN sxx > 0 AND n >= 3 THEN intercept END AS intercept,
+       meanX, sxx,
+       CASE WHEN sxx > 0 AND n >= 3 THEN sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2)) END
+           AS residualStd
+FROM g"""
+
+
+def recency_box_stats_sql() -> str:
+    return _study_ctes() + """, q AS (
+    SELECT inactive, count(*) AS n,
+           quantile_cont(daysSinceLastBet, 0.25) AS q1,
+           quantile_cont(daysSinceLastBet, 0.5) AS median,
+           quantile_cont(daysSinceLastBet, 0.75) AS q3
+    FROM filtered GROUP BY inactive),
+w AS (
+    SELECT q.inactive,
+           CAST(min(f.daysSinceLastBet) FILTER (WHERE f.daysSinceLastBet >= q1 - 1.5 * (q3 - q1)) AS DOUBLE)
+               AS whiskerLow,
+           CAST(max(f.daysSinceLastBet) FILTER (WHERE f.daysSinceLastBet <= q3 + 1.5 * (q3 - q1)) AS DOUBLE)
+               AS whiskerHigh
+    FROM filtered f JOIN q USING (inactive) GROUP BY q.inactive)
+SELECT q.inactive, q.n, q.q1, q.median, q.q3, w.whiskerLow, w.whiskerHigh,
+       (SELECT count(*) FROM filtered f WHERE f.inactive = q.inactive
+            AND (f.daysSinceLastBet < w.whiskerLow OR f.daysSinceLastBet > w.whiskerHigh)) AS outliers
+FROM q JOIN w USING (inactive)"""
+
+
+def feature_checks_sql() -> str:
+    return """WITH span AS (
+    SELECT userId,
+           CAST(floor((1720224000000 - min(createdTime)) / 86400000) AS BIGINT) AS f,
+           CAST(floor((1720224000000 - max(createdTime)) / 86400000) AS BIGINT) AS l
+    FROM bets WHERE createdTime IS NOT NULL GROUP BY userId),
+cohort AS (SELECT userId FROM span WHERE (f > 30 AND l < 30) OR (l > 30 AND l < 120)),
+kb AS (
+    SELECT b.userId, b.createdTime AS t, b.createdTime - c.createdTime AS age
+    FROM bets b JOIN contracts c ON b.contractId = c.id
+    WHERE b.userId IN (SELECT userId FROM cohort)),
+anch AS (SELECT userId, max(t) AS a FROM kb GROUP BY userId),
+per AS (
+    SELECT anch.userId,
+           count(kb.t) FILTER (WHERE kb.t >= anch.a - 7 * CAST(86400000 AS BIGINT)) AS b7,
+           count(kb.age) FILTER (WHERE kb.t >= anch.a - 7 * CAST(86400000 AS BIGINT)) AS a7,
+           count(kb.t) FILTER (WHERE kb.t >= anch.a - 30 * CAST(86400000 AS BIGINT)) AS b30,
+           count(kb.age) FILTER (WHERE kb.t >= anch.a - 30 * CAST(86400000 AS BIGINT)) AS a30
+    FROM anch JOIN kb USING (userId) GROUP BY anch.userId)
+SELECT 'duplicate_contract_id' AS "check", id AS subject, CAST(NULL AS BIGINT) AS "window"
+FROM contracts GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'no_window_bets', userId, 7 FROM per WHERE b7 = 0
+UNION ALL SELECT 'no_market_age', userId, 7 FROM per WHERE a7 = 0
+UNION ALL SELECT 'no_window_bets', userId, 30 FROM per WHERE b30 = 0
+UNION ALL SELECT 'no_market_age', userId, 30 FROM per WHERE a30 = 0"""
+
+
 def all_sql() -> dict[str, str]:
     """Every job with a SQL statement of its result, by job name."""
     out = {name: load(name) for name in (
@@ -119,5 +185,8 @@ def all_sql() -> dict[str, str]:
         "recency_distribution": recency_distribution_sql(),
         "comment_activity_counts": comment_activity_counts_sql(),
         "train_test_split": train_test_split_sql(),
+        "bets_trend_line": bets_trend_line_sql(),
+        "recency_box_stats": recency_box_stats_sql(),
+        "feature_checks": feature_checks_sql(),
     })
     return out
