@@ -142,6 +142,20 @@ SELECT q.inactive, q.n, q.q1, q.median, q.q3, w.whiskerLow, w.whiskerHigh,
 FROM q JOIN w USING (inactive)"""
 
 
+def outlier_report_sql() -> str:
+    parts = []
+    for c in OUTLIER_COLUMNS:
+        parts.append(f"""SELECT '{c}' AS "column",
+       (SELECT avg({c}) + 3 * stddev_samp({c}) FROM feat) AS origThreshold,
+       (SELECT avg({c}) + 3 * stddev_samp({c}) FROM study) AS reducedThreshold,
+       (SELECT count(*) FROM study WHERE {c} > (SELECT avg({c}) + 3 * stddev_samp({c}) FROM feat))
+           AS aboveOrig,
+       (SELECT count(*) FROM study WHERE {c} > (SELECT avg({c}) + 3 * stddev_samp({c}) FROM study))
+           AS aboveReduced,
+       (SELECT coalesce(stddev_samp({c}), 0) = 0 FROM feat) AS constant""")
+    return _study_ctes() + "\nUNION ALL\n".join(parts)
+
+
 def feature_checks_sql() -> str:
     return """WITH span AS (
     SELECT userId,
@@ -188,5 +202,6 @@ def all_sql() -> dict[str, str]:
         "bets_trend_line": bets_trend_line_sql(),
         "recency_box_stats": recency_box_stats_sql(),
         "feature_checks": feature_checks_sql(),
+        "outlier_report": outlier_report_sql(),
     })
     return out
