@@ -45,3 +45,30 @@ def test_histogram_matches_definition(tables):
         assert l == pytest.approx(edges[b]) and h == pytest.approx(edges[b + 1])
         inside = ((x >= l) & (x < h)) | ((b == k - 1) & (x == h))
         assert c == int(inside.sum())
+
+
+def test_weekday_chi_square_matches_hand_computation(spark, data_root, tables):
+    import datetime as dt
+
+    from marketlens.functions.distributions import chi2_sf
+    from marketlens.operators import features
+    from marketlens.sources.tables import read_tables
+    bets, contracts = read_tables(spark, f"{data_root}/sf0.01", "bets", "contracts")
+    anchors = features.anchored_bets(bets, contracts).anchors
+    got = study.last_bet_weekday_chi_square(tables.filtered, anchors).collect()[0]
+    a = {r["userId"]: r["anchor"] for r in anchors.collect()}
+    cells = {}
+    for r in tables.filtered.select("userId", "inactive").collect():
+        wd = dt.datetime.fromtimestamp(a[r["userId"]] / 1000, dt.timezone.utc).isoweekday()
+        cells[(wd, r["inactive"])] = cells.get((wd, r["inactive"]), 0) + 1
+    n = sum(cells.values())
+    days = sorted({d for d, _ in cells})
+    classes = sorted({c for _, c in cells})
+    chi2 = sum((cells.get((d, c), 0) - sum(cells.get((d, k), 0) for k in classes)
+                * sum(cells.get((e, c), 0) for e in days) / n) ** 2
+               / (sum(cells.get((d, k), 0) for k in classes) * sum(cells.get((e, c), 0) for e in days) / n)
+               for d in days for c in classes)
+    dof = (len(days) - 1) * (len(classes) - 1)
+    assert (got["n"], got["weekdays"], got["dof"]) == (n, len(days), dof)
+    assert got["chi2"] == pytest.approx(chi2)
+    assert got["pValue"] == pytest.approx(chi2_sf(chi2, dof))
