@@ -203,5 +203,6 @@ def all_sql() -> dict[str, str]:
         "recency_box_stats": recency_box_stats_sql(),
         "feature_checks": feature_checks_sql(),
         "outlier_report": outlier_report_sql(),
+        "preview": _study_ctes() + "SELECT * FROM study ORDER BY userId LIMIT 5",
     })
     return out
