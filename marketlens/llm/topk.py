@@ -86,7 +86,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int, asks: bool) -> DataFrame:
         return rows.select(
             F.size("vector").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).cast("long").alias(other),
+            F.explode(F.expr(f"sequence(0L, {others - 1}L)")).alias(other),
             F.lit(asks).alias("asks"), "vec_id", "vector")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
