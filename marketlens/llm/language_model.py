@@ -179,7 +179,7 @@ def _pairs(number: np.ndarray, offsets: np.ndarray, vocabulary: int) -> tuple[np
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
     """Modified Kneser-Ney discounts from how many things occur once, twice, three and four times."""
-    if not all(n):
+    if not all(n[:4]):
         return 0.5, 1.0, 1.5
     y = n[0] / (n[0] + 2 * n[1])
     return tuple(float(np.clip(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0, k + 1)) for k in range(3))
@@ -262,7 +262,7 @@ def learn(texts: DataFrame, file_chars: int = 32_000_000) -> Model:
         store_statistics, "name string, seen array<long>, total long").where("name = 'preceded'").collect()
     of_words = _added(r["seen"] for r in totals)
     pairs = sum(r["total"] for r in totals)
-    word_discounts = _discounts(of_words[:4])
+    word_discounts = _discounts(of_words)
     left = sum(d * n for d, n in zip(word_discounts, [*of_words[:2], sum(of_words[2:])]))
     return Model(folder, words, files, sum(r["tokens"] for r in sizes.values()), pairs,
                  _discounts(of_pairs), word_discounts, left / pairs if pairs else 1.0)
