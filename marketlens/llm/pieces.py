@@ -44,7 +44,7 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
 class PieceEncoder:
     """A SentencePiece BPE model with byte fallback."""
 
-    def __init__(self, model_file: str, memory: int = 1_000_000, chunk: int = 1_000_000):
+    def __init__(self, model_file: str, memory: int = 400_000, chunk: int = 300_000):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self._bytes = {int(n[3:5], 16): i for i, n in enumerate(names) if model.is_byte(i)}
@@ -166,6 +166,15 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of each text; null stays null, and an empty text has none."""
+        found, first, size = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size > 4 * self._chunk or i == len(texts):
+                found += self._encode(texts[first:i])
+                first, size = i, 0
+        return found
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         if len(self._words) > self._memory:
             self._words.clear()
         split = [None if t is None else _WORD.findall(BLANK + t.replace(" ", BLANK)) if t else []
