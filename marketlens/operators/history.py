@@ -34,12 +34,10 @@ def ordered_user_bets(bets: DataFrame) -> DataFrame:
                    F.lit(0)).alias("before"),
         F.lag("last").over(w_days).alias("prevDayLast"))
     w_in = Window.partitionBy("userId", "day").orderBy("createdTime")
-    ranked = b.withColumn("_r", F.rank().over(w_in))
-    # Latest strictly smaller time within the day: the previous distinct time.
-    distinct_times = (b.select("userId", "day", "createdTime").distinct()
-                      .withColumn("_prev", F.lag("createdTime").over(w_in)))
-    out = (ranked.join(distinct_times, ["userId", "day", "createdTime"])
-           .join(days, ["userId", "day"]))
+    # A range that ends one millisecond earlier holds the strictly smaller times only.
+    earlier = w_in.rangeBetween(Window.unboundedPreceding, -1)
+    ranked = b.withColumn("_r", F.rank().over(w_in)).withColumn("_prev", F.max(t).over(earlier))
+    out = ranked.join(days, ["userId", "day"])
     prev = F.coalesce(F.col("_prev"), F.col("prevDayLast"))
     return out.select("userId", "contractId", "createdTime", "amount", "outcome", "shares",
                       (F.col("before") + F.col("_r")).cast("long").alias("rank"),

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from marketlens.config import DAY_MS
 from marketlens.functions.time import floor_div
 
-# Relative standard deviation of the HyperLogLog++ estimates.
-APPROX_RSD = 0.02
-# Groups whose estimate is at most this are recounted exactly; linear
-# counting makes small estimates near-exact, so every group whose true
-# count is small lands below this bound.
-EXACT_BELOW = 64
+# Each sketch keeps 2^12 registers: exact for small groups, about 1.6% standard error for large ones.
+SKETCH_BITS = 12
 
 
 def market_bet_summary(bets: DataFrame) -> DataFrame:
@@ -50,14 +46,10 @@ def duplicate_bet_report(bets: DataFrame) -> DataFrame:
 
 
 def _approx_distinct(rows: DataFrame, key: str, item: str, out: str) -> DataFrame:
-    """HyperLogLog++ distinct counts per key, recounted exactly where small."""
-    est = rows.groupBy(key).agg(F.approx_count_distinct(item, APPROX_RSD).alias("_est"),
-                                F.count(F.lit(1)).alias("_rows"))
-    small = est.where(F.col("_est") <= EXACT_BELOW).select(key)
-    exact = (rows.join(small, key, "left_semi")
-             .groupBy(key).agg(F.count_distinct(item).alias("_exact")))
-    return (est.join(exact, key, "left")
-            .select(key, "_rows", F.coalesce("_exact", "_est").cast("long").alias(out)))
+    """Row count and estimated number of distinct items per key, in one pass."""
+    return rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(item, SKETCH_BITS)).cast("long").alias(out))
 
 
 def approx_bettors_per_market(bets: DataFrame) -> DataFrame:
@@ -79,11 +71,8 @@ def user_tag_diversity(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     Bets are reduced to one row per (user, market) before tags are attached,
     so tag arrays are exploded once per market a user touched.
     """
-    per_market = (bets.select("userId", "contractId")
-                  .join(contracts.select(F.col("id").alias("contractId"), "groupSlugs"),
-                        "contractId", "inner")
-                  .groupBy("userId", "contractId")
-                  .agg(F.count(F.lit(1)).alias("bets"), F.first("groupSlugs").alias("groupSlugs")))
+    per_market = (bets.groupBy("userId", "contractId").agg(F.count(F.lit(1)).alias("bets"))
+                  .join(contracts.select(F.col("id").alias("contractId"), "groupSlugs"), "contractId"))
     base = per_market.groupBy("userId").agg(F.count(F.lit(1)).alias("markets"),
                                             F.sum("bets").cast("long").alias("bets"))
     tags = (per_market.select("userId", F.explode("groupSlugs").alias("tag"))

@@ -34,6 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from marketlens.plans.materialize import materialize
+from marketlens.sources.ingest import accept_repeated_keys
+
 # Ship this module's scanners to Python workers by value, so executors do not
 # need the package installed to run the per-piece passes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -229,9 +232,17 @@ def single_json_value(text: Column) -> Column:
 
 
 def _piece_states(pieces: DataFrame) -> DataFrame:
+    """Each piece's fragments with what precedes them: open strings, nesting and elements.
+
+    What precedes a piece follows from a few numbers of every earlier piece, so only
+    those numbers are ordered per dump. The text stays where it is and meets the
+    results by piece; fragments are cut once and stored.
+    """
+    keys = ["dump", "piece_no"]
     w = Window.partitionBy("dump").orderBy("piece_no")
-    p = (pieces.select("dump", "piece_no", F.coalesce("text", F.lit("")).alias("text"))
-         .withColumn("qi", _quote_info_udf("text")))
+    texts = pieces.select(*keys, F.coalesce("text", F.lit("")).alias("text"))
+
+    p = materialize(texts.select(*keys, _quote_info_udf("text").alias("qi")))
     bs_len = F.when(F.col("qi.allbs"), F.col("qi.length")).otherwise(F.lit(0))
     p = p.withColumn("_P", _before(bs_len, w))
     anchor = F.last(F.when(~F.col("qi.allbs"), F.struct(F.col("qi.trail").alias("trail"),
@@ -244,12 +255,16 @@ def _piece_states(pieces: DataFrame) -> DataFrame:
     q = F.col("qi.qbase") + F.when(F.col("qi.firstq") & ((F.col("carry") + F.col("qi.lead")) % 2 == 0),
                                    F.lit(1)).otherwise(F.lit(0))
     p = p.withColumn("q", q).withColumn("in_str", (_before(F.col("q"), w) % 2) == 1)
-    p = p.withColumn("esc", F.col("in_str") & (F.col("carry") == 1))
-    p = p.withColumn("delta", _depth_udf("text", "in_str", "esc")["delta"])
-    p = p.withColumn("depth", _before(F.col("delta"), w))
-    p = p.withColumn("fi", _fragments_udf("text", "in_str", "esc", "depth"))
-    p = p.withColumn("offset", _before(F.col("fi.commas"), w))
-    return p.drop("qi", "_P", "_j")
+    p = p.select(*keys, "q", "in_str", (F.col("in_str") & (F.col("carry") == 1)).alias("esc"))
+
+    depths = materialize(texts.join(p, keys).select(
+        *keys, "q", "in_str", "esc", _depth_udf("text", "in_str", "esc")["delta"].alias("delta")))
+    depths = depths.withColumn("depth", _before(F.col("delta"), w))
+    cut = materialize(texts.join(depths, keys).select(
+        *keys, "q", "delta", _fragments_udf("text", "in_str", "esc", "depth").alias("fi")))
+    offsets = cut.select(*keys, F.col("fi.commas").alias("commas")).select(
+        *keys, _before(F.col("commas"), w).alias("offset"))
+    return cut.join(offsets, keys)
 
 
 def json_array_elements(pieces: DataFrame) -> DataFrame:
@@ -259,6 +274,7 @@ def json_array_elements(pieces: DataFrame) -> DataFrame:
     is not exactly one valid JSON array raises an error when the result is
     computed.
     """
+    accept_repeated_keys(pieces.sparkSession)
     states = _piece_states(pieces)
     checks = states.groupBy("dump").agg(
         F.sum("fi.opens").alias("opens"), F.sum("fi.closes").alias("closes"),

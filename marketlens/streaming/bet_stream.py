@@ -24,14 +24,25 @@ from marketlens.operators.features import streak_from_days
 from marketlens.operators.history import session_days
 from marketlens.session import shared_dir
 from marketlens.sources import ingest
+from marketlens.sources.sinks import is_folder, path_exists
 from marketlens.sources.tables import BETS_SCHEMA, LINES_SCHEMA
 from marketlens.functions.time import utc_date, utc_day
 
 
 def read_export_stream(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``file_glob``."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", 64).parquet(folder))
+    """Stream the Parquet files of ``folder`` whose names match ``file_glob``.
+
+    Without a wildcard, ``file_glob`` names a table: one file, or a folder of
+    part files as Spark writes them. A table that does not exist is an error.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    if not any(c in file_glob for c in "*?[{"):
+        table = f"{folder.rstrip('/')}/{file_glob}"
+        if not path_exists(spark, table):
+            raise FileNotFoundError(f"no table to stream at {table}")
+        if is_folder(spark, table):
+            return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def run_to_completion(stream: DataFrame, state_dir: str,
@@ -53,7 +64,6 @@ def _write_part(df: DataFrame, state_dir: str, part: str, batch_id: int) -> None
 
 def _read_part(spark: SparkSession, state_dir: str, part: str, schema: str) -> DataFrame:
     path = f"{state_dir}/{part}"
-    from marketlens.sources.sinks import path_exists
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)

@@ -3,6 +3,7 @@
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from frames import assert_same_rows
 from marketlens.plans import jobs
@@ -50,3 +51,18 @@ def test_bet_state_resumes_after_stop(spark, data_root):
     bet_stream.maintain_bet_state(spark, folder, state, "bets-*.parquet")
     assert_same_rows(bet_stream.betting_sessions(spark, state).toPandas(),
                      jobs.betting_sessions(spark, d).toPandas())
+
+
+def test_streams_read_folder_tables(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="marketlens-stream-in-")
+    spark.read.parquet(f"{d}/bets.parquet").repartition(3).write.parquet(f"{folder}/bets.parquet")
+    days = []
+    for source in (d, folder):
+        state = tempfile.mkdtemp(prefix="marketlens-stream-state-")
+        bet_stream.maintain_bet_state(spark, source, state)
+        days.append(bet_stream.daily_active_bettors(spark, state).toPandas())
+    assert len(days[0]) > 0
+    assert_same_rows(days[1], days[0])
+    with pytest.raises(FileNotFoundError):
+        bet_stream.maintain_bet_state(spark, tempfile.mkdtemp(), state)

@@ -118,3 +118,11 @@ def test_trees_beat_constant_on_planted_signal(spark):
     assert rep["accuracy"]["f1"] > 0.9
     reg = models.forest_regression(df, num_trees=20)
     assert models.regression_scores(reg, "daysSinceLastBet").collect()[0]["r2"] > 0.5
+
+
+def test_dependent_predictors_fail_only_their_model(spark):
+    from marketlens.operators import models
+    rows = spark.createDataFrame([(i % 3 == 0, i % 7, 2 * (i % 7), i % 5) for i in range(200)],
+                                 "inactive boolean, a long, b long, c long")
+    fits = models.fit_logit_models(rows, {1: ["a", "b"], 2: ["a", "c"]})
+    assert fits[1]["terms"] is None and not fits[1]["converged"] and fits[2]["converged"]
