@@ -44,7 +44,7 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
 class PieceEncoder:
     """A SentencePiece BPE model with byte fallback."""
 
-    def __init__(self, model_file: str, memory: int = 400_000, chunk: int = 300_000):
+    def __init__(self, model_file: str, memory: int = 300_000, chunk: int = 300_000):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self._bytes = {int(n[3:5], 16): i for i, n in enumerate(names) if model.is_byte(i)}
@@ -61,6 +61,7 @@ class PieceEncoder:
         self._table = np.zeros((len(self._pieces), self._depth), np.uint32)
         for row, piece in zip(self._table, self._pieces):
             row[:len(piece)] = [ord(c) for c in piece]
+        self._order = np.array([*(self._ids[p] for p in self._pieces), -1], np.int32)
         self._letters = np.unique([ord(p) for p in self._pieces if len(p) == 1])
         self._words: dict[str, bytes] = {}
         self._apart: dict[int, bool] = {}
@@ -151,13 +152,24 @@ class PieceEncoder:
             fits[~fits] = self._stay_apart(pairs)[which]
             last[e[fits]], origin[e[fits]] = p[fits], s[fits]
 
-        last, origin = last.tolist(), origin.tolist()
-        for word, begin, size in zip(words, begins.tolist(), sizes.tolist()):
-            path, at = [], begin + size
-            while at > begin:
-                path.append(self._numbers(text[origin[at]:at]))
-                at = origin[at]
-            self._words[word] = np.array([i for ids in reversed(path) for i in ids], np.int32).tobytes()
+        # Walk back from the end of every word at once and mark where its pieces end.
+        chosen, at = np.zeros(len(text) + 1, bool), begins + sizes
+        starts = begins
+        while len(at):
+            chosen[at] = True
+            at = origin[at]
+            inside = at > starts
+            at, starts = at[inside], starts[inside]
+        ends = np.flatnonzero(chosen)
+        ids = self._order[last[ends]]
+        cuts = np.searchsorted(ends, np.append(begins, len(text) + 1), "right")
+        odd = set(np.searchsorted(begins, ends[ids < 0], "left") - 1)
+        raw = ids.tobytes()
+        for i, (word, low, high) in enumerate(zip(words, cuts[:-1].tolist(), cuts[1:].tolist())):
+            self._words[word] = raw[4 * low:4 * high]
+            if i in odd:  # some characters have no piece and are spelled in bytes
+                parts = [text[origin[e]:e] for e in ends[low:high]]
+                self._words[word] = np.array([n for x in parts for n in self._numbers(x)], np.int32).tobytes()
 
     def _numbers(self, piece: str) -> list[int]:
         if piece in self._ids:
