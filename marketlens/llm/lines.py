@@ -40,7 +40,7 @@ def _rarity(lines: DataFrame) -> Column:
 
 def _rarest(words: Column, levels: Column, size: Column) -> Column:
     """The ``size`` rarest of ``words``, as numbers that grow with how common a word is."""
-    return F.slice(F.array_sort(F.transform(words, lambda h: F.shiftleft(
+    return F.slice(F.sort_array(F.transform(words, lambda h: F.shiftleft(
         F.get(levels, F.pmod(h, F.lit(CLASSES)).cast("int")).cast("long"), 56).bitwiseOR(
         F.shiftrightunsigned(h, 8)))), 1, size)
 
@@ -80,14 +80,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("document ids are too large to number all lines")
 
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = stored(lines.select((F.col("doc_id") * width + F.col("line_no")).alias("place"), F.explode(
-        F.array(_words(F.col("line")))).alias("words")).where(F.size("words") > 0), "line-words")
+    lines = stored(lines.select(
+        (F.col("doc_id") * width + F.col("line_no")).alias("place"), F.xxhash64(F.lower("line")).alias("line"),
+        F.explode(F.array(_words(F.col("line")))).alias("words")).where(F.size("words") > 0), "line-words")
     size = F.size("words")
-    table = stored(lines.select(
-        "place", F.xxhash64(F.array_sort("words")).alias("line"), size.alias("n"), _signature(F.col("words")).alias("bits"),
-        _rarest(F.col("words"), _rarity(lines), F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("rare")),
-        "lines")
-    distinct = stored(table.groupBy("line").agg(F.min("place").alias("place"), *[
+    distinct = lines.select(
+        "line", "place", size.alias("n"), _signature(F.col("words")).alias("bits"),
+        _rarest(F.col("words"), _rarity(lines), F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("rare"))
+    distinct = stored(distinct.groupBy("line").agg(F.min("place").alias("place"), *[
         F.any_value(c).alias(c) for c in ("n", "bits", "rare")]), "distinct-lines")
     entries = distinct.select("place", "n", "bits", F.posexplode("rare").alias("i", "word"))
     entries = entries.select("word", F.struct("place", "n", "i", "bits").alias("own"))
@@ -110,17 +110,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     to_first = shared.where((own["place"] > first["place"]) & _may_reach(percent, own, first))
     settled = stored(similar(to_first.select(own["place"].alias("later"), first["place"].alias("earlier"))),
                      "settled-lines")
-    open_ = stored(shared.where(own["place"] > first["place"]).select(
-        "word", own.alias("late"), own["place"].alias("place")).join(settled, "place", "left_anti"), "open-lines")
+    open_ = shared.where(own["place"] > first["place"]).select(
+        "word", own.alias("late"), own["place"].alias("place")).join(settled, "place", "left_anti")
     late = F.col("late")
     others = open_.join(shared.where(own["place"] > first["place"]).drop("first"), "word").where(
         (own["place"] < late["place"]) & _may_reach(percent, own, late))
     others = others.select(late["place"].alias("later"), own["place"].alias("earlier"))
     found = stored(settled.union(similar(others)), "similar-lines")
 
-    firsts = stored(distinct.join(found.withColumn("similar", F.lit(True)), "place", "left").select(
-        "line", F.col("place").alias("first"), F.coalesce("similar", F.lit(False)).alias("similar")), "verdicts")
-    removed = table.join(firsts, "line").where("similar or place > first")
+    firsts = distinct.join(found.withColumn("similar", F.lit(True)), "place", "left").select(
+        "line", F.col("place").alias("first"), F.coalesce("similar", F.lit(False)).alias("similar"))
+    removed = lines.select("line", "place").join(firsts, "line").where("similar or place > first")
     return removed.selectExpr(f"(place - pmod(place, {width})) div {width} as doc_id",
                               f"int(pmod(place, {width})) as line_no").distinct()
 

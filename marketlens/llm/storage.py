@@ -7,13 +7,24 @@ from pyspark.sql import DataFrame
 from marketlens.session import shared_dir
 
 
+#: Makes Spark delete the shuffle files of a query when it ends, not when they are garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: what follows reads the files, so a lost executor
     costs its running tasks and nothing upstream. The tables stay until the
-    checkpoint folder is emptied, as results may still read them.
+    checkpoint folder is emptied, as results may still read them. The shuffles that
+    led to a table are deleted once it is written.
     """
-    path = shared_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = shared_dir(spark, purpose)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
