@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.config import DAY_MS
+from marketlens.config import AS_OF_MS, DAY_MS
 from marketlens.functions.time import floor_div
+from marketlens.operators.cohort import inactive_label, user_activity_span
 
 # Each sketch keeps 2^12 registers: exact for small groups, about 1.6% standard error for large ones.
 SKETCH_BITS = 12
@@ -65,6 +66,28 @@ def approx_distinct_markets(bets: DataFrame) -> DataFrame:
     return _approx_distinct(rows, "userId", "contractId", "markets").select("userId", "markets")
 
 
+def market_creator_retention(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS) -> DataFrame:
+    """Per contract creator: the audience of their markets, and whether they still bet themselves.
+
+    Creators without any timed bet of their own have null recency and label. Bets are
+    reduced to one row per (user, market) before they meet the contracts.
+    """
+    created = contracts.groupBy("creatorId").agg(
+        F.count(F.lit(1)).alias("markets"), F.min("createdTime").alias("firstMarketTime"))
+    audience = (bets.groupBy("userId", "contractId").agg(F.count(F.lit(1)).alias("bets"))
+                .join(contracts.select(F.col("id").alias("contractId"), "creatorId"), "contractId")
+                .where(F.col("userId") != F.col("creatorId"))
+                .groupBy("creatorId").agg(F.sum("bets").alias("bets"),
+                                          F.count_distinct("userId").alias("bettors")))
+    recency = user_activity_span(bets, as_of).select(F.col("userId").alias("creatorId"), "daysSinceLastBet")
+    days = F.col("daysSinceLastBet")
+    return (created.join(audience, "creatorId", "left").join(recency, "creatorId", "left")
+            .select("creatorId", "markets", "firstMarketTime",
+                    F.coalesce("bets", F.lit(0)).cast("long").alias("betsFromOthers"),
+                    F.coalesce("bettors", F.lit(0)).cast("long").alias("otherBettors"),
+                    days, F.when(days.isNotNull(), inactive_label(days)).alias("inactive")))
+
+
 def user_tag_diversity(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per user with a known-contract bet: distinct markets, distinct tags, bets.
 

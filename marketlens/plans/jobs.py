@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import AS_OF_MS
-from marketlens.operators import cohort, features, history, markets, models, profits, study
+from marketlens.operators import (churn_history, cohort, features, history, markets, models,
+                                  profits, study)
 from marketlens.plans.materialize import materialize
 from marketlens.sources.tables import read_table, read_tables
 
@@ -125,6 +126,10 @@ def approx_distinct_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.approx_distinct_markets(read_table(spark, data_dir, "bets"))
 
 
+def market_creator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_creator_retention(*read_tables(spark, data_dir, "bets", "contracts"))
+
+
 def user_tag_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.user_tag_diversity(*read_tables(spark, data_dir, "bets", "contracts"))
 
@@ -351,6 +356,14 @@ def churn_features_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rolling_churn_features(bets, contracts, comments, features.snapshot_dates())
 
 
+def user_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_history.user_churn_history(read_table(spark, data_dir, "bets"), features.snapshot_dates())
+
+
+def monthly_lapse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_history.monthly_lapse_rates(user_churn_history(spark, data_dir))
+
+
 MERGE_CUTOFF_MS = 1_717_200_000_000  # 2024-06-01 00:00 UTC
 
 
