@@ -86,10 +86,10 @@ def js_distance(counts: Column, shares: list[float]) -> Column:
 def _repeated_words(words: Column, window: int) -> Column:
     """Words that lie in a run of ``window`` words which the text holds twice or more."""
     def covered(runs: Column) -> Column:
-        order = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        order = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         twice = let(order, lambda s: F.array_compact(F.transform(s, lambda e, j: F.when(
             (F.get(s, j - 1)["h"] == e["h"]) | (F.get(s, j + 1)["h"] == e["h"]), e["i"]))))
-        return let(F.array_sort(twice), lambda at: F.aggregate(
+        return let(F.sort_array(twice), lambda at: F.aggregate(
             F.transform(at, lambda i, j: F.least(F.lit(window), F.coalesce(
                 F.get(at, j + 1) - i, F.lit(window)))),
             F.lit(0), lambda a, n: a + n))
