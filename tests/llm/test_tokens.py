@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import packing, pieces
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -74,3 +75,9 @@ def test_packing_keeps_every_token(spark):
         ordered = sequence.sort_values("offset")
         assert ordered.offset.tolist() == [0, *np.cumsum(ordered.length)[:-1]] and ordered.length.sum() <= 64
     assert packing.pack(docs.limit(0), RANKS).count() == 0
+
+
+def test_pipeline_returns_token_ids(spark):
+    docs = spark.createDataFrame([(1, "Some words to train on.")], "doc_id long, text string")
+    piece, = corpus_pipeline.sequences(spark, docs, "").collect()
+    assert piece["ids"] == [*packing.ByteTokenizer(RANKS).encode("Some words to train on."), packing.SEPARATOR]
