@@ -7,9 +7,10 @@ assistant says, which is what a model is trained to produce.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import stored
 from marketlens.llm.text import let
 from marketlens.sources.tables import read_table
 
@@ -48,33 +49,61 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     return let(F.transform(turns, part), masked)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``number``, their place (0, 1, 2, ...) in their conversation.
+
+    Rows are first sorted into ranges that split long conversations, then counted within
+    each range, so no task orders a whole conversation.
+    """
+    order = ["turn", "speaker", "text"]
+    ranges = stored(rows.repartitionByRange("conv_id", *order).withColumn(
+        "part", F.spark_partition_id()), "chat-turns")
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("part", "conv_id").agg(F.count("*").alias("n")).select(
+        F.col("part").alias("of_part"), F.col("conv_id").alias("of_conv"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    inside = F.row_number().over(Window.partitionBy("part", "conv_id").orderBy(*order)) - 1
+    return ranges.withColumn("inside", inside).join(
+        starts, (F.col("part") == F.col("of_part")) & F.col("conv_id").eqNullSafe(F.col("of_conv"))).select(
+        "conv_id", (F.col("start") + F.col("inside")).alias("number"), "speaker", "text")
+
+
 def perspectives(chats: DataFrame, block: int = 256) -> DataFrame:
-    """One example per conversation, speaker and ``block`` of turns.
+    """One example per conversation, speaker and ``block`` of messages.
 
     ``chats`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``; other
     columns are ignored. Returned are ``conv_id``, ``block`` (0, 1, 2, ... along a
     conversation), ``speaker``, ``text`` and ``mask``, the character spans (end
     exclusive) that the speaker says, each with its end marker. Conversations of
-    up to ``block`` turns give one example per speaker; longer ones go on in
-    further examples, so no task holds an endless dialogue.
-
-    System messages frame every view and are nobody's. Repeated rows count
-    once; different rows with the same turn number follow each other in the order
-    of speaker and text. A null speaker is named "unknown", a null text is empty,
-    and rows without a turn number come first. Markers inside a text are broken
-    up, so that no message can pose as another speaker.
+    up to ``block`` messages give one example per speaker, whatever their turn numbers;
+    longer ones go on in further examples, so no task holds an endless dialogue. Every
+    speaker has a view of every block, with an empty mask where they are silent.
+
+    System messages frame every view and are nobody's: each block begins with those of
+    the blocks before it. Repeated rows count once; different rows with the same turn
+    number follow each other in the order of speaker and text. A null speaker is named
+    "unknown", a null text is empty, and rows without a turn number come first. Markers
+    inside a text are broken up, so that no message can pose as another speaker.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     safe = F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit("<|"), F.lit("< |"))
-    rows = chats.select("conv_id", turn.alias("turn"),
-                        F.coalesce(F.col("role"), F.lit("unknown")).alias("speaker"),
-                        safe.alias("text")).distinct()
-    number = F.greatest(F.floor(F.col("turn") / block), F.lit(0)).alias("block")
-    dialogues = rows.groupBy("conv_id", number).agg(
-        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
-    speakers = F.array_sort(F.array_distinct(F.transform("turns", lambda t: t["speaker"])))
-    views = dialogues.select(
-        "conv_id", "block", "turns", F.explode(F.array_remove(speakers, FRAME)).alias("speaker"))
+    rows = _numbered(chats.select("conv_id", F.col("turn").cast("long").alias("turn"),
+                                  F.coalesce(F.col("role"), F.lit("unknown")).alias("speaker"),
+                                  safe.alias("text")).distinct())
+    said, framing = F.struct("number", "speaker", "text"), F.col("speaker") == FRAME
+    number = F.floor(F.col("number") / block)
+    # What all blocks of a conversation share goes to each of them as one more row.
+    shared = rows.groupBy("conv_id").agg(
+        F.collect_set(F.when(~framing, F.col("speaker"))).alias("speakers"),
+        F.array_sort(F.collect_list(F.when(framing, said))).alias("frame"),
+        F.max(number).alias("last")).select(
+        "conv_id", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"), "speakers", "frame").withColumn(
+        "frame", F.filter("frame", lambda t: t["number"] < F.col("block") * block))
+    dialogues = rows.select("conv_id", number.alias("block"), said.alias("said")).unionByName(
+        shared, allowMissingColumns=True).groupBy("conv_id", "block").agg(
+        F.array_sort(F.collect_list("said")).alias("turns"),
+        F.first("speakers", ignorenulls=True).alias("speakers"), F.first("frame", ignorenulls=True).alias("frame"))
+    views = dialogues.select("conv_id", "block", F.concat("frame", "turns").alias("turns"),
+                             F.explode("speakers").alias("speaker"))
     return views.select("conv_id", "block", "speaker",
                         _rendered(F.col("turns"), F.col("speaker")).alias("view")).select(
         "conv_id", "block", "speaker", "view.text", "view.mask")
