@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import SPACE, let, split_words
+from marketlens.llm.text import SPACE, column_or_null, let, split_words
 from marketlens.sources.tables import read_table
 
 
@@ -120,7 +120,8 @@ def _word_counts(text: Column, n_words: Column, vocabulary: list[str]) -> Column
 
 
 def quality_signals(docs: DataFrame, text: str = "text", into: str = "quality",
-                    languages: dict[str, Language] = LANGUAGES, rules: Rules = Rules()) -> DataFrame:
+                    languages: dict[str, Language] = LANGUAGES, rules: Rules = Rules(),
+                    language: str = "lang") -> DataFrame:
     """Add column ``into`` with the counts, distances and verdict for column ``text``.
 
     Words are runs without ASCII white space. The struct holds ``n_words``,
@@ -129,10 +130,13 @@ def quality_signals(docs: DataFrame, text: str = "text", into: str = "quality",
     ``n_repeat_words`` (words in runs that occur twice or more),
     ``failed_counts`` (too few words, or too many repeated), the distances
     ``character_distance`` and ``word_distance`` to the nearest language, and
-    ``kept``. A null text counts as empty and is rejected, having no words. Repeated
+    ``kept``. The word distance rejects only texts whose column ``language`` names one of
+    ``languages`` ("en", "en-GB"): good prose in any other is far from all of them. A null text counts as empty and is rejected, having no words. Repeated
     rows are judged alike; a column already named ``into`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
+    named = F.lower(F.regexp_extract(column_or_null(docs, language, "string"), "^[A-Za-z]+", 0))
+    has_reference = F.coalesce(named.isin(list(languages)), F.lit(False))
     vocabulary = list(dict.fromkeys(w for lang in languages.values() for w in lang.words))
 
     def judged(t: Column, words: Column) -> Column:
@@ -159,7 +163,7 @@ def quality_signals(docs: DataFrame, text: str = "text", into: str = "quality",
             100 * c["n_repeat_words"] > rules.max_repeated_percent * c["n_words"])
         far = ((c["word_chars"] >= rules.min_characters)
                & (F.coalesce(c["character_distance"], F.lit(0.0)) > rules.character_distance)) | (
-              (c["n_words"] >= rules.min_words_for_distance)
+              has_reference & (c["n_words"] >= rules.min_words_for_distance)
                & (F.coalesce(c["word_distance"], F.lit(0.0)) > rules.word_distance))
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                  "character_distance", "word_distance"]
@@ -179,7 +183,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text", rules: Rules = Rule
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts, distances to known languages, and verdict."""
-    docs = quality_signals(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = quality_signals(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return docs.select(
         "doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols",
         "quality.n_dup_lines", "quality.n_repeat_words",
