@@ -33,6 +33,14 @@ CLASSES = {
     "symbol": r"[#*$%&|<>=+_/\\@~^{}\[\]`]",
 }
 
+#: Telephone, card and network numbers, and keys: a single one outweighs the letters of a short text.
+NUMBERS = "|".join([
+    r"(?:\+\d{1,3}[ .-]?)?\(?\b\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?:[ .-]\d{4})?\b",
+    r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
+    r"\b\d{7,}\b",
+    r"\b(?=[A-Za-z]{0,40}\d)[0-9A-Za-z]{16,}\b",
+])
+
 _LETTERS = {"small": 79.4, "capital": 2.0, "digit": 0.4, "space": 16.0, "stop": 2.2, "symbol": 0.0}
 
 #: Shares of character classes and of the commonest words in each language.
@@ -101,6 +109,13 @@ def _repeated_words(words: Column, window: int) -> Column:
     return let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0)).otherwise(covered(r)))
 
 
+def _without_numbers(text: Column) -> Column:
+    """``text`` without its long numbers and keys, unless they are most of it."""
+    rest = F.regexp_replace(text, NUMBERS, "")
+    return F.when(text.rlike("[0-9]"), let(rest, lambda r: F.when(
+        2 * F.length(r) >= F.length(text), r).otherwise(text))).otherwise(text)
+
+
 def _character_counts(text: Column) -> Column:
     counts = [F.regexp_count(text, F.lit(p)).cast("double") for p in CLASSES.values()]
     small = F.length(text).cast("double")
@@ -130,7 +145,8 @@ def quality_signals(docs: DataFrame, text: str = "text", into: str = "quality",
     ``n_repeat_words`` (words in runs that occur twice or more),
     ``failed_counts`` (too few words, or too many repeated), the distances
     ``character_distance`` and ``word_distance`` to the nearest language, and
-    ``kept``. The word distance rejects only texts whose column ``language`` names one of
+    ``kept``. Long numbers and keys do not count for the character distance unless they
+    are most of a text. The word distance rejects only texts whose column ``language`` names one of
     ``languages`` ("en", "en-GB"): good prose in any other is far from all of them. A null text counts as empty and is rejected, having no words. Repeated
     rows are judged alike; a column already named ``into`` is replaced.
     """
@@ -149,7 +165,7 @@ def quality_signals(docs: DataFrame, text: str = "text", into: str = "quality",
             F.regexp_count(t, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(words, rules.window).cast("long").alias("n_repeat_words"),
-            let(_character_counts(t), lambda c: F.least(*[
+            let(let(_without_numbers(t), _character_counts), lambda c: F.least(*[
                 js_distance(c, list(lang.characters.values())) for lang in languages.values()],
                 F.lit(None).cast("double"))).alias("character_distance"),
             let(_word_counts(t, n_words, vocabulary), lambda c: F.least(*[
