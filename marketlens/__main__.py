@@ -3,7 +3,7 @@
     python -m marketlens <job> --data DIR --out DIR [--strict]
 
 Jobs: ingest, ingest-dumps, ndjson, profits, features, features-bounded,
-rolling-features, study, ordered-bets.
+rolling-features, study, study-from-dumps, ordered-bets.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ JOBS = {
                                                               bounded=True),
     "rolling-features": lambda s, a: scheduled.write_rolling_features(s, a.data, a.out),
     "study": lambda s, a: scheduled.write_study(s, a.data, a.out),
+    "study-from-dumps": lambda s, a: scheduled.write_study_from_dumps(s, a.data, a.out),
     "ordered-bets": lambda s, a: scheduled.write_ordered_bets(s, a.data, a.out),
 }
 

@@ -438,12 +438,15 @@ def typed_tables_from_dumps(spark: SparkSession, data_dir: str) -> dict[str, Dat
 
 
 def dump_to_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dumps -> typed tables -> features -> study table -> filter -> classifier scores."""
-    t = {k: materialize(v) for k, v in typed_tables_from_dumps(spark, data_dir).items()}
-    feats = materialize(features.churn_features(t["bets"], t["contracts"], t["comments"]))
-    st = study.churn_study_table(feats, t["bets"])
-    filt = materialize(study.churn_study_filtered(st, feats))
-    return models.churn_risk_scores(filt)
+    """Dumps -> typed tables -> profits, features -> study table -> filter -> classifier scores.
+
+    All tables are written to a new folder in the cluster's shared one; the scores are returned.
+    """
+    from marketlens.plans import scheduled
+    from marketlens.session import shared_dir
+    out_dir = shared_dir(spark, "dump-study")
+    scheduled.write_study_from_dumps(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/churn_risk_scores")
 
 
 def resolution_outcomes_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
