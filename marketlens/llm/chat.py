@@ -49,7 +49,7 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     return let(F.transform(turns, part), masked)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
+def numbered_messages(rows: DataFrame) -> DataFrame:
     """``rows`` with ``number``, their place (0, 1, 2, ...) in their conversation.
 
     Rows are first sorted into ranges that split long conversations, then counted within
@@ -86,7 +86,7 @@ def perspectives(chats: DataFrame, block: int = 256) -> DataFrame:
     inside a text are broken up, so that no message can pose as another speaker.
     """
     safe = F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit("<|"), F.lit("< |"))
-    rows = _numbered(chats.select("conv_id", F.col("turn").cast("long").alias("turn"),
+    rows = numbered_messages(chats.select("conv_id", F.col("turn").cast("long").alias("turn"),
                                   F.coalesce(F.col("role"), F.lit("unknown")).alias("speaker"),
                                   safe.alias("text")).distinct())
     said, framing = F.struct("number", "speaker", "text"), F.col("speaker") == FRAME
