@@ -29,7 +29,27 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_chunks(texts: pa.Array, chunk: int = 4_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The bytes of ``texts``, whole texts of a few megabytes at a time; a null is empty.
+
+    Yields the number of the first text, the bytes, and where each text starts in them
+    (one more offset than there are texts).
+    """
+    column = texts.fill_null("").cast(pa.large_string())
+    if not len(column):
+        return
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk, "right")) - 1)
+        own = offsets[first:last + 1]
+        yield first, data[own[0]:own[-1]], own - own[0]
+        first = last
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in the texts that start at ``offsets``, and each text's place among them."""
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -51,17 +71,8 @@ def word_hashes(texts: pa.Array, chunk: int = 4_000_000) -> Iterator[tuple[int,
     null text has none. Yields the number of the first text, the hashes, and
     the offsets of each text's words among them (one more than there are texts).
     """
-    column = texts.fill_null("").cast(pa.large_string())
-    if not len(column):
-        return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    first = 0
-    while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk, "right")) - 1)
-        own = offsets[first:last + 1]
-        yield first, *_hash_words(data[own[0]:own[-1]], own - own[0])
-        first = last
+    for first, data, offsets in text_chunks(texts, chunk):
+        yield first, *hash_words(data, offsets)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

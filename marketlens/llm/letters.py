@@ -8,6 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from marketlens.llm.hashing import text_chunks
+
 #: First byte of U+00C0 to U+00FF, the letters that take two bytes in UTF-8.
 TWO_BYTES = 0xC3
 _LETTER = np.zeros(256, bool)
@@ -37,22 +39,12 @@ class Runs(NamedTuple):
 
 def letter_runs(texts: pa.Array, chunk: int = 4_000_000) -> Iterator[Runs]:
     """The longest runs of ``[A-Za-z\\u00C0-\\u00FF]`` in ``texts``, a few megabytes at a time; a null has none."""
-    column = texts.fill_null("").cast(pa.large_string())
-    if not len(column):
-        return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    first = 0
-    while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk, "right")) - 1)
-        own = offsets[first:last + 1] - offsets[first]
-        part = data[offsets[first]:offsets[last]]
-        letter = _LETTER[part]
-        two = np.flatnonzero(part == TWO_BYTES)
+    for first, data, offsets in text_chunks(texts, chunk):
+        letter = _LETTER[data]
+        two = np.flatnonzero(data == TWO_BYTES)
         letter[two] = True
         letter[two + 1] = True
-        edge = np.zeros(len(part) + 1, bool)
-        edge[own] = True
+        edge = np.zeros(len(data) + 1, bool)
+        edge[offsets] = True
         before, after = np.concatenate([[False], letter]), np.concatenate([letter, [False]])
-        yield Runs(first, part, own, np.flatnonzero(after & (~before | edge)), np.flatnonzero(before & (~after | edge)))
-        first = last
+        yield Runs(first, data, offsets, np.flatnonzero(after & (~before | edge)), np.flatnonzero(before & (~after | edge)))
