@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import AS_OF_MS
-from marketlens.operators import (churn_history, cohort, features, history, markets, models,
-                                  profits, study)
+from marketlens.operators import (churn_history, cohort, departures, features, forecast, history,
+                                  markets, models, profits, study)
 from marketlens.plans.materialize import materialize
 from marketlens.sources.tables import read_table, read_tables
 
@@ -345,7 +345,7 @@ def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.dump_ingest_counts(classified, files)
 
 
-# ------------------------------------------------------------ checks, snapshots, merges
+# ------------------------------------------------------------ checks and snapshots
 
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_checks(*read_tables(spark, data_dir, "bets", "contracts"))
@@ -364,6 +364,37 @@ def monthly_lapse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_history.monthly_lapse_rates(user_churn_history(spark, data_dir))
 
 
+# ------------------------------------------------------------ why users leave, and who will
+
+def preferred_tag_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departures.preferred_tag_supply(*read_tables(spark, data_dir, "bets", "contracts"))
+
+
+def balance_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departures.balance_before_churn(*read_tables(spark, data_dir, "bets", "contracts"))
+
+
+def price_after_bet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departures.price_after_bet(*read_tables(spark, data_dir, "bets", "contracts"))
+
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departures.churn_survival_curve(read_table(spark, data_dir, "bets"))
+
+
+def inactivity_forecast(spark: SparkSession, data_dir: str, last_month: str = "2024-06",
+                        train_until: str = "2024-03") -> DataFrame:
+    """Forecasts at the monthly snapshots after ``train_until``, learned from all earlier ones."""
+    return forecast.forecast_inactivity(*_bcc(spark, data_dir), features.snapshot_dates(last_month=last_month),
+                                        features.snapshot_dates(train_until, train_until)[0])
+
+
+def inactivity_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_errors(inactivity_forecast(spark, data_dir))
+
+
+# ------------------------------------------------------------ merges
+
 MERGE_CUTOFF_MS = 1_717_200_000_000  # 2024-06-01 00:00 UTC
 
 
