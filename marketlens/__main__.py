@@ -2,8 +2,8 @@
 
     python -m marketlens <job> --data DIR --out DIR [--strict]
 
-Jobs: ingest, ingest-dumps, ndjson, profits, features, features-bounded,
-rolling-features, study, study-from-dumps, ordered-bets.
+Jobs: ingest, ingest-dumps, ndjson, profits, profits-from-dumps, features,
+features-bounded, rolling-features, study, study-from-dumps, ordered-bets.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ JOBS = {
                                   scheduled.ingest_dump_files(s, a.data, a.out).collect()],
     "ndjson": lambda s, a: scheduled.write_ndjson(s, a.data, a.out),
     "profits": lambda s, a: scheduled.write_profits(s, a.data, a.out),
+    "profits-from-dumps": lambda s, a: scheduled.write_profits_from_dumps(s, a.data, a.out),
     "features": lambda s, a: scheduled.write_features(s, a.data, a.out, strict=a.strict),
     "features-bounded": lambda s, a: scheduled.write_features(s, a.data, a.out, strict=a.strict,
                                                               bounded=True),

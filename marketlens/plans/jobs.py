@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import AS_OF_MS
-from marketlens.operators import (churn_history, cohort, departures, features, forecast, history,
-                                  markets, models, profits, study)
+from marketlens.operators import (churn_history, cohort, departures, differences, features, forecast,
+                                  history, markets, models, overlap, profits, study)
 from marketlens.plans.materialize import materialize
-from marketlens.sources.tables import read_table, read_tables
+from marketlens.sources.tables import PROFITS_SCHEMA, read_table, read_tables
 
 
 def _bcc(spark: SparkSession, data_dir: str):
@@ -450,7 +450,37 @@ def betting_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return bet_stream.betting_sessions(spark, _streamed_bet_state(spark, data_dir, "sessions"))
 
 
-# ------------------------------------------------------------ whole study from dumps
+def lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import bet_stream
+    return bet_stream.lapse_alerts(spark, _streamed_bet_state(spark, data_dir, "lapse-alerts"))
+
+
+def hourly_market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import bet_stream, market_windows
+    state = bet_stream.fresh_state_dir(spark, "market-windows")
+    market_windows.maintain_market_windows(spark, data_dir, state)
+    return market_windows.hourly_market_activity(spark, state)
+
+
+# ------------------------------------------------------------ comparisons
+
+def monthly_bettor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.bettor_overlap(materialize(overlap.monthly_bettors(read_table(spark, data_dir, "bets"))))
+
+
+def export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that the dumps add to the line export, lack, or give other values."""
+    from pyspark.sql import functions as F
+
+    from marketlens.sources import ingest
+    columns = ingest.typed_columns("contracts")
+    before = differences.last_of_each(ingest_contracts(spark, data_dir), "id", ["line_no"], columns)
+    elements = classified_dump_elements(spark, data_dir)[0].where("kind = 'contracts' and status = 'accepted'")
+    after = differences.last_of_each(elements.select("dump", "ordinal", F.col("contracts.*")), "id", ["dump", "ordinal"], columns)
+    return differences.table_differences(before, after, "id")
+
+
+# ------------------------------------------------------------ results from dumps
 
 def typed_tables_from_dumps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Typed bets, contracts and comments built from the JSON-array dumps."""
@@ -480,6 +510,15 @@ def dump_to_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/churn_risk_scores")
 
 
+def dump_to_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dumps -> typed tables -> profits. All tables are written to a new folder in the cluster's shared one."""
+    from marketlens.plans import scheduled
+    from marketlens.session import shared_dir
+    out_dir = shared_dir(spark, "dump-profits")
+    scheduled.write_profits_from_dumps(spark, data_dir, out_dir)
+    return spark.read.schema(PROFITS_SCHEMA).parquet(f"{out_dir}/profits")
+
+
 def resolution_outcomes_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature-population user: markets won, lost or settled without a winner in the
     30 days before the last bet, next to the inactive label -- do losses precede leaving?"""

@@ -17,16 +17,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.config import ACTIVE_DAYS, AS_OF_MS, DAY_MS
 from marketlens.operators.features import streak_from_days
 from marketlens.operators.history import session_days
 from marketlens.session import shared_dir
 from marketlens.sources import ingest
 from marketlens.sources.sinks import is_folder, path_exists
 from marketlens.sources.tables import BETS_SCHEMA, LINES_SCHEMA
-from marketlens.functions.time import utc_date, utc_day
+from marketlens.functions.time import lit_ms, utc_date, utc_day
 
 
 def read_export_stream(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
@@ -178,6 +179,21 @@ def betting_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
                     F.coalesce("markets", F.lit(0)).cast("long").alias("markets")))
 
 
+def lapse_alerts(spark: SparkSession, state_dir: str, as_of: int = AS_OF_MS) -> DataFrame:
+    """One alert for every time a user had not bet for more than 30 whole days, by ``as_of``.
+
+    ``alertTime`` is when the last bet came to be that old, whether or not another ever followed;
+    ``returnTime`` is the next bet. Alerts follow from the days with bets seen so far: a bet that arrives
+    late withdraws the alert that it disproves, and a restart neither loses nor repeats one. A pause of
+    that length lies between two days, so a user's window holds one row per day.
+    """
+    following = F.lead("first").over(Window.partitionBy("userId").orderBy("day"))
+    alert = F.col("last") + lit_ms((ACTIVE_DAYS + 1) * DAY_MS)
+    return _user_days(spark, state_dir).withColumn("returnTime", following).withColumn("alertTime", alert).where(
+        (F.col("alertTime") <= as_of) & (F.col("returnTime").isNull() | (F.col("returnTime") >= F.col("alertTime")))).select(
+        "userId", F.col("last").alias("lastBetTime"), "alertTime", "returnTime")
+
+
 def fresh_state_dir(spark: SparkSession, name: str) -> str:
     """A new state folder under the shared checkpoint directory."""
     return shared_dir(spark, name)
