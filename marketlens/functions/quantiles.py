@@ -90,11 +90,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     distinct values of a column.
     """
     gcols = list(group_cols)
-    stacked = None
-    for c in columns:
-        part = df.select(*gcols, F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.where(F.col("value").isNotNull())
+    stacked = (df.select(*gcols, *[F.col(c).cast("double").alias(c) for c in columns])
+               .unpivot(gcols, list(columns), "column", "value").where(F.col("value").isNotNull()))
     keys = gcols + ["column"]
     counts = stacked.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
 

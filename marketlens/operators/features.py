@@ -29,7 +29,7 @@ raw history gathered in a single task:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,7 +123,8 @@ class AnchoredBets:
     one boolean ``in_<N>`` column per horizon (``createdTime >= anchor - N
     days``, no upper bound) and ``marketAge`` (bet time minus contract
     creation). ``known``: all known-contract bets with their first snapshot
-    index, for whole-history statistics.
+    index, for whole-history statistics. ``summaries``: the stored result of
+    ``bet_summaries``, when several families of features read it.
     """
 
     keyed_anchors: DataFrame
@@ -133,6 +134,7 @@ class AnchoredBets:
     horizons: tuple[int, ...]
     snapshots: Snapshots
     anchor_rows: int | None = None
+    summaries: DataFrame | None = None
 
     @property
     def single(self) -> bool:
@@ -222,8 +224,10 @@ def bet_summaries(ab: AnchoredBets) -> DataFrame:
     One scan and one shuffle of pre-aggregated rows serve four levels:
     (user, UTC day), (user, market), (user, market-age day) and (user),
     each within a snapshot. Every consumer filters this result by ``gid``;
-    Spark reuses the single exchange for all of them.
+    the feature table stores it once for all of them.
     """
+    if ab.summaries is not None:
+        return ab.summaries
     t, age = F.col("createdTime"), F.col("marketAge")
     rows = ab.bets.select("userId", SNAP, "contractId", "createdTime", "marketAge",
                           *[f"in_{n}" for n in ab.horizons],
@@ -469,7 +473,9 @@ def feature_columns(horizons: Sequence[int] = HORIZONS) -> list[str]:
 def _features(bets: DataFrame, contracts: DataFrame, comments: DataFrame, snaps: Snapshots,
               horizons: Sequence[int], bounded: bool,
               salts: int) -> tuple[AnchoredBets, DataFrame]:
+    from marketlens.plans.materialize import materialize
     ab = anchored_bets(bets, contracts, horizons=horizons, salts=salts, snapshots=snaps)
+    ab = replace(ab, summaries=materialize(bet_summaries(ab)))
     keys = ["userId", SNAP]
     out = ab.keyed_anchors.select(*keys, "daysSinceLastBet")
     contracts_in = contracts
@@ -501,9 +507,6 @@ def churn_features(bets: DataFrame, contracts: DataFrame, comments: DataFrame,
     return ab.finish(out)
 
 
-def population(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS) -> DataFrame:
-    """Users in the feature population with their anchor, for reuse by callers."""
-    return anchored_bets(bets, contracts, as_of).anchors
 def feature_checks(bets: DataFrame, contracts: DataFrame, as_of: int = AS_OF_MS,
                    horizons: Sequence[int] = HORIZONS, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Integrity violations the feature job guards against, one row each.

@@ -1,9 +1,9 @@
 """Per-user bet histories: ordered export with ranks and gaps, and sessions.
 
 Both avoid a window over a user's whole raw history, which would put the
-heaviest user's bets in one task. Bets are first summarised per
-(user, UTC day); the window then runs over days, and raw bets are ranked
-only inside their own (user, day).
+heaviest user's bets in one task. Bets are first summarised per user and
+slice of time (an hour for ranks, a UTC day for sessions); the window then
+runs over slices, and raw bets are ranked only inside their own.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DAY_MS, STREAK_GAP_MS
-from marketlens.functions.time import utc_day
+from marketlens.functions.time import floor_div, utc_day
+
+HOUR_MS = 3_600_000
 
 
 def ordered_user_bets(bets: DataFrame) -> DataFrame:
@@ -25,20 +27,20 @@ def ordered_user_bets(bets: DataFrame) -> DataFrame:
     t = F.col("createdTime")
     b = (bets.where(t.isNotNull())
          .select("userId", "contractId", "createdTime", "amount", "outcome", "shares")
-         .withColumn("day", utc_day(t)))
-    days = b.groupBy("userId", "day").agg(F.count(F.lit(1)).alias("n"), F.max(t).alias("last"))
-    w_days = Window.partitionBy("userId").orderBy("day")
-    days = days.select(
-        "userId", "day",
-        F.coalesce(F.sum("n").over(w_days.rowsBetween(Window.unboundedPreceding, -1)),
+         .withColumn("hour", floor_div(t, HOUR_MS)))
+    hours = b.groupBy("userId", "hour").agg(F.count(F.lit(1)).alias("n"), F.max(t).alias("last"))
+    w_hours = Window.partitionBy("userId").orderBy("hour")
+    hours = hours.select(
+        "userId", "hour",
+        F.coalesce(F.sum("n").over(w_hours.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("before"),
-        F.lag("last").over(w_days).alias("prevDayLast"))
-    w_in = Window.partitionBy("userId", "day").orderBy("createdTime")
+        F.lag("last").over(w_hours).alias("earlierLast"))
+    w_in = Window.partitionBy("userId", "hour").orderBy("createdTime")
     # A range that ends one millisecond earlier holds the strictly smaller times only.
     earlier = w_in.rangeBetween(Window.unboundedPreceding, -1)
     ranked = b.withColumn("_r", F.rank().over(w_in)).withColumn("_prev", F.max(t).over(earlier))
-    out = ranked.join(days, ["userId", "day"])
-    prev = F.coalesce(F.col("_prev"), F.col("prevDayLast"))
+    out = ranked.join(hours, ["userId", "hour"])
+    prev = F.coalesce(F.col("_prev"), F.col("earlierLast"))
     return out.select("userId", "contractId", "createdTime", "amount", "outcome", "shares",
                       (F.col("before") + F.col("_r")).cast("long").alias("rank"),
                       (F.col("createdTime") - prev).alias("gapMs"))
