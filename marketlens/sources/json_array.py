@@ -263,7 +263,8 @@ def _piece_states(pieces: DataFrame) -> DataFrame:
     cut = materialize(texts.join(depths, keys).select(
         *keys, "q", "delta", _fragments_udf("text", "in_str", "esc", "depth").alias("fi")))
     offsets = cut.select(*keys, F.col("fi.commas").alias("commas")).select(
-        *keys, _before(F.col("commas"), w).alias("offset"))
+        *keys, _before(F.col("commas"), w).alias("offset"),
+        (F.sum("commas").over(Window.partitionBy("dump")) == 0).alias("alone"))
     return cut.join(offsets, keys)
 
 
@@ -276,30 +277,27 @@ def json_array_elements(pieces: DataFrame) -> DataFrame:
     """
     accept_repeated_keys(pieces.sparkSession)
     states = _piece_states(pieces)
-    checks = states.groupBy("dump").agg(
+    invalid = states.groupBy("dump").agg(
         F.sum("fi.opens").alias("opens"), F.sum("fi.closes").alias("closes"),
         F.max(F.col("fi.err").cast("int")).alias("err"),
-        F.sum("q").alias("quotes"), F.sum("delta").alias("depth"),
-        F.sum("fi.commas").alias("commas"))
-    frags = states.select("dump", "piece_no", "offset", F.explode("fi.frags").alias("f"))
-    elements = (frags.groupBy("dump", (F.col("offset") + F.col("f.k")).alias("ordinal"))
+        F.sum("q").alias("quotes"), F.sum("delta").alias("depth")).where(
+        "not (opens = 1 and closes = 1 and err = 0 and quotes % 2 = 0 and depth = 0)")
+
+    failed = F.raise_error(F.concat(F.lit("not a single valid JSON array: "), F.col("dump")))
+    frags = states.select("dump", "piece_no", "offset", "alone", F.explode("fi.frags").alias("f"))
+    elements = (frags.groupBy("dump", (F.col("offset") + F.col("f.k")).cast("long").alias("ordinal"))
                 .agg(F.sort_array(F.collect_list(F.struct("piece_no", F.col("f.text").alias("t"))))
-                     .alias("parts"))
-                .select("dump", "ordinal",
+                     .alias("parts"), F.any_value("alone").alias("alone"))
+                .select("dump", "ordinal", "alone",
                         F.trim(F.array_join(F.transform("parts", lambda x: x["t"]), ""), F.lit(_JSON_WS))
                         .alias("element")))
-    elements = elements.withColumn("_valid", single_json_value(F.col("element")))
-    joined = checks.join(elements, "dump", "left")
-    file_ok = ((F.col("opens") == 1) & (F.col("closes") == 1) & (F.col("err") == 0)
-               & (F.col("quotes") % 2 == 0) & (F.col("depth") == 0))
-    empty_array = (F.col("commas") == 0) & (F.col("element") == "")
-    elem_ok = F.col("element").isNull() | F.col("_valid") | empty_array
-    checked = F.when(file_ok & elem_ok, F.col("element")).otherwise(
-        F.raise_error(F.concat(F.lit("not a single valid JSON array: "), F.col("dump"))))
-    return (joined.select("dump", F.col("ordinal").cast("long").alias("ordinal"),
-                          checked.alias("element"), empty_array.alias("_empty"))
-            .where(F.col("element").isNotNull() & ~F.coalesce(F.col("_empty"), F.lit(False)))
-            .drop("_empty"))
+    # The only element of an array is blank when the array is empty.
+    valid = F.when(single_json_value(F.col("element")), True).otherwise(failed.cast("boolean"))
+    elements = elements.where(~(F.col("alone") & (F.col("element") == "")) & valid).select("dump", "ordinal", "element")
+    # A file that is wrong as a whole adds a row that fails; element texts meet no other table for this.
+    broken = invalid.limit(1).where(failed.cast("boolean")).select(
+        "dump", F.lit(0).cast("long").alias("ordinal"), F.col("dump").alias("element"))
+    return elements.unionByName(broken)
 
 
 def json_array_to_ndjson(pieces: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql.utils import AnalysisException
@@ -83,7 +84,15 @@ def test_ndjson_lines_parse_to_the_elements(spark):
     assert not any("\n" in r["line"] for r in rows)
 
 
-@pytest.mark.parametrize("bad", ['[1, 2', '[1,,2]', '{"a": 1}', '[1] [2]', '[1, 2] x', '[1, 2,]'])
+def test_element_text_is_never_shuffled_by_file_alone(spark):
+    frame = json_array_elements(_frame(spark, {"x-1.json": ["[1, 2]"]}))
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    by_file = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(dump#\d+, \d+\)", line)]
+    assert by_file and not any(re.search("text|frags|element", lines[i + 1]) for i in by_file)
+
+
+@pytest.mark.parametrize("bad", ['', ' ', 'x', '[', '[1, 2', '[1,,2]', '{"a": 1}', '[1] [2]', '[1, 2] x', '[1, 2,]'])
 def test_invalid_files_fail(spark, bad):
     with pytest.raises(Exception) as e:
         json_array_elements(_frame(spark, {"x-1.json": [bad]})).collect()
