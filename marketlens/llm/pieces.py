@@ -245,10 +245,26 @@ def decode_pieces(docs: DataFrame, model_file: str, ids: str = "ids", into: str
     return docs.withColumn(into, F.pandas_udf(run, "string")(F.col(ids)))
 
 
+def encode_and_compare(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """Add ``ids`` of column ``text``, and ``round_trip``: whether decoding them gives the same text again.
+
+    Both come from one step, so that a worker holds the model once. Nulls, empty texts and column names are
+    treated as by :func:`encode_pieces`; a null comes back as one.
+    """
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = encoder(model_file)
+        for batch in batches:
+            ids = model.encode(list(batch))
+            same = [model.decode(i) == t for i, t in zip(ids, batch)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
+
+    found = F.pandas_udf(run, "ids array<int>, round_trip boolean")(F.col(text))
+    kept = [f"`{c}`" for c in docs.columns if c not in ("ids", "round_trip")]
+    return docs.select(*kept, found.alias("_encoded")).select(*kept, "_encoded.ids", "_encoded.round_trip")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ids, and whether decoding them gives its text again."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model_file)
-    docs = decode_pieces(docs, model_file, into="decoded")
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    docs = encode_and_compare(read_table(spark, data_dir, "documents").select("doc_id", "text"), model_file)
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trip")

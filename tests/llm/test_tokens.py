@@ -37,6 +37,10 @@ def test_piece_columns(spark):
     coded = pieces.encode_pieces(rows, MODEL, into="coded")
     back = pieces.decode_pieces(coded, MODEL, ids="coded", into="again")
     assert back.where("not (again <=> text)").isEmpty() and back.count() == 4
+    both = pieces.encode_and_compare(rows, MODEL)
+    assert sorted(map(str, both.select("ids", "text").collect())) == sorted(
+        map(str, coded.selectExpr("coded as ids", "text").collect()))
+    assert {r["round_trip"] for r in both.collect()} == {True} and both.columns == ["text", "ids", "round_trip"]
 
 
 def test_bytes_equal_library():
