@@ -16,6 +16,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,19 +250,35 @@ def decode_pieces(docs: DataFrame, model_file: str, ids: str = "ids", into: str
 def encode_and_compare(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add ``ids`` of column ``text``, and ``round_trip``: whether decoding them gives the same text again.
 
-    Both come from one step, so that a worker holds the model once. Nulls, empty texts and column names are
-    treated as by :func:`encode_pieces`; a null comes back as one.
+    Both come from one step, so that a worker holds the model once, and leave it a megabyte of text
+    at a time. Nulls, empty texts and column names are treated as by :func:`encode_pieces`; a null comes
+    back as one.
     """
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kept = [c for c in docs.columns if c not in ("ids", "round_trip")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(model_file)
         for batch in batches:
-            ids = model.encode(list(batch))
-            same = [model.decode(i) == t for i, t in zip(ids, batch)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
-
-    found = F.pandas_udf(run, "ids array<int>, round_trip boolean")(F.col(text))
-    kept = [f"`{c}`" for c in docs.columns if c not in ("ids", "round_trip")]
-    return docs.select(*kept, found.alias("_encoded")).select(*kept, "_encoded.ids", "_encoded.round_trip")
+            column = batch.column("_text")
+            ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+            first = 0
+            while first < len(batch):
+                before = ends[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, before + 1_000_000, "right")))
+                texts = column.slice(first, last - first).to_pylist()
+                ids = model.encode(texts)
+                places = np.cumsum([0, *(0 if i is None else len(i) for i in ids)]).astype(np.int32)
+                missing = pa.array([i is None for i in ids])
+                flat = np.concatenate([np.zeros(0, np.int32), *(i for i in ids if i is not None)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(first, last - first) for c in kept),
+                     pa.ListArray.from_arrays(pa.array(places), pa.array(flat), mask=missing),
+                     pa.array([model.decode(i) == t for i, t in zip(ids, texts)])], names=[*kept, "ids", "round_trip"])
+                first = last
+
+    columns = [f"`{c}`" for c in kept]
+    schema = docs.select(*columns).schema.add("ids", "array<int>").add("round_trip", "boolean")
+    return docs.select(*columns, F.col(text).alias("_text")).mapInArrow(run, schema)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
