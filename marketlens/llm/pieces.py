@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.sources.tables import read_table
 
@@ -277,7 +278,7 @@ def encode_and_compare(docs: DataFrame, model_file: str, text: str = "text") ->
                 first = last
 
     columns = [f"`{c}`" for c in kept]
-    schema = docs.select(*columns).schema.add("ids", "array<int>").add("round_trip", "boolean")
+    schema = docs.select(*columns).schema.add("ids", T.ArrayType(T.IntegerType())).add("round_trip", "boolean")
     return docs.select(*columns, F.col(text).alias("_text")).mapInArrow(run, schema)
 
 
