@@ -60,6 +60,11 @@ def _may_reach(percent: int, a: Column, b: Column) -> Column:
             & ((100 + percent) * F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= (100 - percent) * (n + m)))
 
 
+def _can_be_shorter(percent: int, own: Column) -> Column:
+    """Whether a line's word at place ``i`` may be the rarest one it shares with a similar line of its length or more."""
+    return (100 + percent) * (own["n"] - own["i"]) >= 2 * percent * own["n"]
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove: each is similar to an earlier line of any document.
 
@@ -71,7 +76,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Where many lines share a word, they are first compared with the earliest of
     them only. This settles near copies of one line without pairing them all, and only
-    lines still unsettled are paired with every earlier line that shares the word.
+    lines still unsettled are paired with every earlier line that shares the word. The
+    shorter line of a pair must have the word among fewer of its first ones, so words of a
+    template that many otherwise different lines follow pair none of them.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     span = docs.agg(F.max(F.abs("doc_id")), F.max(F.regexp_count("text", F.lit("\n")))).first()
@@ -112,10 +119,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                      "settled-lines")
     open_ = shared.where(own["place"] > first["place"]).select(
         "word", own.alias("late"), own["place"].alias("place")).join(settled, "place", "left_anti")
-    late = F.col("late")
-    others = open_.join(shared.where(own["place"] > first["place"]).drop("first"), "word").where(
-        (own["place"] < late["place"]) & _may_reach(percent, own, late))
-    others = others.select(late["place"].alias("later"), own["place"].alias("earlier"))
+    late, longer = F.col("late"), F.col("own")["n"] >= F.col("late")["n"]
+    earlier = shared.where(own["place"] > first["place"]).drop("first")
+    others = [a.join(b, "word").where((own["place"] < late["place"]) & order & _may_reach(percent, own, late)).select(
+        late["place"].alias("later"), own["place"].alias("earlier")) for a, b, order in (
+        (open_.where(_can_be_shorter(percent, late)), earlier, longer),
+        (open_, earlier.where(_can_be_shorter(percent, own)), ~longer))]
+    others = others[0].union(others[1])
     found = stored(settled.union(similar(others)), "similar-lines")
 
     firsts = distinct.join(found.withColumn("similar", F.lit(True)), "place", "left").select(
@@ -125,21 +135,25 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                               f"int(pmod(place, {width})) as line_no").distinct()
 
 
+def _with_numbers(docs: DataFrame, percent: int) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with the sorted ``removed`` line numbers of its text, and the ``text`` left."""
+    numbers = repeated_lines(docs, percent).groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
+    kept = let(F.split("row.text", "\n"), lambda lines: F.array_join(F.filter(
+        lines, lambda x, i: ~F.array_contains("removed", i)), "\n"))
+    joined = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row")).join(
+        numbers, F.col("row.doc_id") == F.col("doc_id"), "left")
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept)
+    return joined.select("row", "removed", text.alias("text"))
+
+
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with the lines found by :func:`repeated_lines` cut from ``text``; all rows stay."""
-    numbers = repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("own_doc_id")).agg(
-        F.collect_set("line_no").alias("own_numbers"))
-    kept = let(F.split("text", "\n"), lambda lines: F.array_join(F.filter(
-        lines, lambda x, i: ~F.array_contains("own_numbers", i)), "\n"))
-    joined = docs.join(numbers, F.col("doc_id") == F.col("own_doc_id"), "left")
-    text = F.when(F.col("own_numbers").isNull(), F.col("text")).otherwise(kept)
-    return joined.withColumn("text", text).select(*[f"`{c}`" for c in docs.columns])
+    """``docs`` with the lines found by :func:`repeated_lines` cut from ``text``; all rows and columns stay."""
+    return _with_numbers(docs, percent).select(*[
+        F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the numbers of its lines that repeat earlier ones."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    numbers = repeated_lines(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list("line_no")).alias("found"))
-    lines = F.coalesce(F.col("found"), F.array().cast("array<int>"))
-    return docs.select("doc_id").join(numbers, "doc_id", "left").select(
-        "doc_id", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines"))
+    """Every document without its repeated lines, and the numbers of these lines."""
+    found = _with_numbers(read_table(spark, data_dir, "documents").select("doc_id", "text"), 80)
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return found.select("row.doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"), "text")

@@ -119,3 +119,16 @@ def test_blocks_are_skipped_only_below_the_kth_score():
     q, ids, scores = topk.best_in_blocks(np.array([-1]), vectors[-1:], np.arange(600), vectors, 7, block=16)
     want = np.lexsort((np.arange(600), -(vectors @ vectors[-1])))[:7]
     assert ids.tolist() == want.tolist() and len(q) == len(scores) == 7
+
+
+def test_lines_of_a_template_are_not_paired(spark):
+    # Lines made up for the test: no two are similar, but all share most of their words.
+    rows = spark.range(60_000).selectExpr("id as doc_id", "concat('user', id, ' joined the public channel today') as text")
+    assert lines.repeated_lines(rows).isEmpty()
+
+
+def test_cut_keeps_columns_named_like_its_own(spark):
+    rows = spark.createDataFrame([(1, "one two\nthree", 5, "a"), (2, "three\nfour", 6, None), (None, "three", 7, "b")],
+                                 "doc_id long, text string, removed int, row string")
+    assert {tuple(r) for r in lines.drop_repeated_lines(rows).collect()} == {
+        (1, "one two\nthree", 5, "a"), (2, "four", 6, None), (None, "three", 7, "b")}
