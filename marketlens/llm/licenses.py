@@ -35,36 +35,48 @@ NAMES = {
     "mit license": "mit",
 }
 
-#: Notices as the licences' own texts word them, with phrases that none may lack.
+#: Notices as the licences' own texts word them, with phrases that none may lack. The phrases are
+#: short: they only confirm what the index has found.
 TEMPLATES = (
     Template("gpl-notice",
              "this program is free software you can redistribute it and or modify it under the "
-             "terms of the gnu general public license as published by the free software foundation",
-             ("gnu general public license", "free software foundation")),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3",
-             ("gnu general public license version 3",)),
-    Template("apache-2.0", "licensed under the apache license version 2 0",
-             ("apache license version 2 0",)),
+             "terms of the gnu general public license as published by the free software foundation "
+             "either version 3 of the license or at your option any later version",
+             ("free software", "general public license")),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", ("version 3",)),
+    Template("apache-2.0", "licensed under the apache license version 2 0", ("version 2 0",)),
+    Template("apache-notice",
+             "you may not use this file except in compliance with the license you may obtain a copy of the "
+             "license at http www apache org licenses license 2 0 unless required by applicable law or agreed to in writing "
+             "software distributed under the license is distributed on an as is basis",
+             ("in compliance with the license",)),
     Template("mit-grant",
              "permission is hereby granted free of charge to any person obtaining a copy of this "
-             "software and associated documentation files",
-             ("permission is hereby granted free of charge",)),
-    Template("mit-release", "released under the mit license", ("the mit license",)),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("cc by nc 4 0",)),
+             "software and associated documentation files the software to deal in the software without "
+             "restriction including without limitation the rights to use copy modify merge publish "
+             "distribute sublicense and or sell copies of the software",
+             ("hereby granted",)),
+    Template("mit-release", "released under the mit license", ("mit license",)),
+    Template("isc-grant",
+             "permission to use copy modify and or distribute this software for any purpose with or without "
+             "fee is hereby granted provided that the above copyright notice and this permission notice "
+             "appear in all copies",
+             ("hereby granted",)),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("by nc",)),
     Template("bsd",
              "redistribution and use in source and binary forms with or without modification are "
-             "permitted provided that the following conditions are met",
-             ("redistribution and use in source and binary forms",)),
+             "permitted provided that the following conditions are met redistributions of source code must "
+             "retain the above copyright notice this list of conditions and the following disclaimer",
+             ("source and binary forms",)),
     Template("mpl-2.0",
-             "this source code form is subject to the terms of the mozilla public license v 2 0",
+             "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of "
+             "the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
              ("mozilla public license",)),
-    Template("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
+    Template("all-rights-reserved", "all rights reserved", ("rights reserved",)),
 )
 
 #: Words of a template that its index entry holds, the rarest first.
-INDEXED_WORDS = 4
-#: Share of them that must line up.
-MIN_ALIGNED = 0.75
+INDEXED_WORDS = 8
 
 #: Places of a template's start are kept apart by this factor in a vote's code.
 _PLACES = 1 << 40
@@ -87,6 +99,12 @@ def rare_words(templates: tuple[Template, ...], size: int = INDEXED_WORDS) -> li
     return index
 
 
+def needed_words(template: Template, words: list[tuple[str, int]]) -> int:
+    """How many indexed ``words`` must line up: half of them, and more than a key phrase has by itself."""
+    held = max(sum(w in phrase.split() for w, _ in words) for phrase in template.phrases)
+    return max((len(words) + 1) // 2, held + 1)
+
+
 def _word_count(padded: Column) -> Column:
     """Words of a text in which every word stands between single blanks."""
     return F.length(padded) - F.length(F.replace(padded, F.lit(" "), F.lit(""))) - 1
@@ -165,7 +183,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", into: str = "licenses",
         def verified(v: Column) -> Column:
             rows = []
             for number, (t, words) in enumerate(zip(templates, index)):
-                share = _best_alignment(v, number, len(words), math.ceil(MIN_ALIGNED * len(words)))
+                share = _best_alignment(v, number, len(words), needed_words(t, words))
                 holds = share.isNotNull()
                 for phrase in t.phrases:
                     holds = holds & F.contains(p, F.lit(f" {phrase} "))
