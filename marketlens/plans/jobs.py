@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import AS_OF_MS
-from marketlens.operators import (churn_history, cohort, departures, differences, features, forecast,
-                                  history, markets, models, overlap, profits, study)
+from marketlens.operators import (churn_history, cohort, departures, differences, drift, features,
+                                  forecast, history, markets, models, overlap, profits, study)
 from marketlens.plans.materialize import materialize
 from marketlens.sources.tables import PROFITS_SCHEMA, read_table, read_tables
 
@@ -306,6 +306,11 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_lines(read_table(spark, data_dir, "comment_lines"), "comments")
 
 
+def comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.sources import comment_text
+    return comment_text.comment_texts(read_table(spark, data_dir, "comment_lines"))
+
+
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.sources import ingest
     return ingest.ingest_rejects({
@@ -356,6 +361,10 @@ def churn_features_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rolling_churn_features(bets, contracts, comments, features.snapshot_dates())
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.feature_drift(churn_features_rolling(spark, data_dir), features.snapshot_dates())
+
+
 def user_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_history.user_churn_history(read_table(spark, data_dir, "bets"), features.snapshot_dates())
 
