@@ -89,11 +89,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:
     return tuple(read_table(spark, data_dir, n) for n in names)
-
-
-def read_parts(spark: SparkSession, paths: list[str], name: str | None = None) -> DataFrame:
-    """Union of several Parquet parts sharing a schema, duplicates kept (one multi-path scan)."""
-    reader = spark.read
-    if name is not None and name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(*paths)
