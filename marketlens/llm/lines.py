@@ -13,18 +13,32 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import stored
-from marketlens.llm.text import SPACE, let
+from marketlens.llm.storage import Scratch
+from marketlens.llm.text import let
 from marketlens.sources.tables import read_table
 
 #: Words are counted in this many classes, by hash; their counts reach every task.
-CLASSES = 1 << 16
+CLASSES = 1 << 18
+#: The join runs in this many passes, each over its share of the words, so that its shuffle files take less disk.
+PASSES = 4
+#: A line is compared with the earliest line of this many of its rarest words before the join.
+LEADERS = 3
+#: White space besides the blank that may stand within a line.
+OTHER_SPACE = "\t\v\f\r"
+
+
+def _blank_spaced(text: Column) -> Column:
+    """``text`` with blanks for all white space but line ends; most texts have no other and skip the slow replacement."""
+    other = F.lit(False)
+    for c in OTHER_SPACE:
+        other = other | F.contains(text, F.lit(c))
+    return F.when(other, F.translate(text, OTHER_SPACE, " " * len(OTHER_SPACE))).otherwise(text)
 
 
 def _words(line: Column) -> Column:
     """Hashes of the distinct words of ``line``, without regard to case."""
-    words = F.transform(F.split(F.lower(line), f"[{SPACE}]+"), lambda w: F.xxhash64(w))
-    return F.array_distinct(F.array_remove(words, F.xxhash64(F.lit(""))))
+    words = F.transform(F.split(F.lower(line), " "), lambda w: F.xxhash64(w))
+    return F.array_remove(F.array_distinct(words), F.xxhash64(F.lit("")))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -35,7 +49,7 @@ def _rarity(lines: DataFrame) -> Column:
     levels = [0] * CLASSES
     for row in counts.collect():
         levels[row["class"]] = min(row["level"], 127)
-    return F.from_json(F.lit(json.dumps(levels)), "array<int>")
+    return F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<int>")
 
 
 def _rarest(words: Column, levels: Column, size: Column) -> Column:
@@ -46,8 +60,8 @@ def _rarest(words: Column, levels: Column, size: Column) -> Column:
 
 
 def _signature(words: Column) -> Column:
-    """64 bits, of which each word sets one."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(
+    """64 bits, of which each word flips one: two lines differ in no more bits than words."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
 
 
@@ -60,9 +74,31 @@ def _may_reach(percent: int, a: Column, b: Column) -> Column:
             & ((100 + percent) * F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= (100 - percent) * (n + m)))
 
 
-def _can_be_shorter(percent: int, own: Column) -> Column:
-    """Whether a line's word at place ``i`` may be the rarest one it shares with a similar line of its length or more."""
-    return (100 + percent) * (own["n"] - own["i"]) >= 2 * percent * own["n"]
+def _entries(distinct: DataFrame) -> DataFrame:
+    """One row per line and rare word: the ``word`` and the line as ``own``."""
+    rows = distinct.select("place", "n", "bits", "settled", F.posexplode("rare").alias("i", "word"))
+    return rows.select("word", "settled", F.struct("place", "n", "i", "bits").alias("own"))
+
+
+def _candidates(distinct: DataFrame, percent: int, share: int) -> DataFrame:
+    """Pairs of lines that can be similar and share a rare word of this ``share``; the later one is not settled.
+
+    The shorter line of a pair (the earlier, if equally long) must have the word among fewer of
+    its first ones. Settled lines meet unsettled ones only.
+    """
+    entries = _entries(distinct).where(F.pmod("word", F.lit(PASSES)) == share)
+    own = F.col("own")
+    can_be_shorter = (100 + percent) * (own["n"] - own["i"]) >= 2 * percent * own["n"]
+    meets = F.when(F.col("settled"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    short = entries.where(can_be_shorter).select(
+        "word", F.col("settled").alias("short_settled"), own.alias("short"), F.explode(meets).alias("settled"))
+    a, b = F.col("short"), own
+    short_first = a["place"] < b["place"]
+    pairs = short.join(entries, ["word", "settled"]).where(
+        ((a["n"] < b["n"]) | ((a["n"] == b["n"]) & short_first)) & _may_reach(percent, a, b)
+        & ~F.when(short_first, F.col("settled")).otherwise(F.col("short_settled")))
+    return pairs.where(a["place"] != b["place"]).select(
+        F.greatest(a["place"], b["place"]).alias("later"), F.least(a["place"], b["place"]).alias("earlier"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -76,63 +112,55 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Where many lines share a word, they are first compared with the earliest of
     them only. This settles near copies of one line without pairing them all, and only
-    lines still unsettled are paired with every earlier line that shares the word. The
-    shorter line of a pair must have the word among fewer of its first ones, so words of a
+    lines still unsettled are paired with every earlier line that shares the word. Words of a
     template that many otherwise different lines follow pair none of them.
     """
-    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    span = docs.agg(F.max(F.abs("doc_id")), F.max(F.regexp_count("text", F.lit("\n")))).first()
-    width = (span[1] or 0) + 1
-    if (span[0] or 0) * width >= 2**62:
-        raise ValueError("document ids are too large to number all lines")
-
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = stored(lines.select(
-        (F.col("doc_id") * width + F.col("line_no")).alias("place"), F.xxhash64(F.lower("line")).alias("line"),
-        F.explode(F.array(_words(F.col("line")))).alias("words")).where(F.size("words") > 0), "line-words")
-    size = F.size("words")
-    distinct = lines.select(
-        "line", "place", size.alias("n"), _signature(F.col("words")).alias("bits"),
-        _rarest(F.col("words"), _rarity(lines), F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("rare"))
-    distinct = stored(distinct.groupBy("line").agg(F.min("place").alias("place"), *[
-        F.any_value(c).alias(c) for c in ("n", "bits", "rare")]), "distinct-lines")
-    entries = distinct.select("place", "n", "bits", F.posexplode("rare").alias("i", "word"))
-    entries = entries.select("word", F.struct("place", "n", "i", "bits").alias("own"))
-    earliest = stored(entries.groupBy("word").agg(F.min("own").alias("first"), F.max("own.place").alias("last")).where(
-        "first.place < last").drop("last"), "earliest-lines")
-    shared = stored(entries.join(earliest, "word"), "shared-words")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Places of lines in ``later`` that are similar to the one in ``earlier``."""
-        pairs = stored(pairs.distinct(), "line-pairs")
-        wanted = stored(pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")).distinct(), "wanted-lines")
-        words = stored(lines.join(wanted, "place"), "wanted-words")
-        both = pairs.join(words.select(F.col("place").alias("later"), F.col("words").alias("a")), "later").join(
-            words.select(F.col("place").alias("earlier"), F.col("words").alias("b")), "earlier")
-        common = F.size(F.array_intersect("a", "b"))
-        return both.where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select(
-            F.col("later").alias("place")).distinct()
-
-    own, first = F.col("own"), F.col("first")
-    to_first = shared.where((own["place"] > first["place"]) & _may_reach(percent, own, first))
-    settled = stored(similar(to_first.select(own["place"].alias("later"), first["place"].alias("earlier"))),
-                     "settled-lines")
-    open_ = shared.where(own["place"] > first["place"]).select(
-        "word", own.alias("late"), own["place"].alias("place")).join(settled, "place", "left_anti")
-    late, longer = F.col("late"), F.col("own")["n"] >= F.col("late")["n"]
-    earlier = shared.where(own["place"] > first["place"]).drop("first")
-    others = [a.join(b, "word").where((own["place"] < late["place"]) & order & _may_reach(percent, own, late)).select(
-        late["place"].alias("later"), own["place"].alias("earlier")) for a, b, order in (
-        (open_.where(_can_be_shorter(percent, late)), earlier, longer),
-        (open_, earlier.where(_can_be_shorter(percent, own)), ~longer))]
-    others = others[0].union(others[1])
-    found = stored(settled.union(similar(others)), "similar-lines")
-
-    firsts = distinct.join(found.withColumn("similar", F.lit(True)), "place", "left").select(
-        "line", F.col("place").alias("first"), F.coalesce("similar", F.lit(False)).alias("similar"))
-    removed = lines.select("line", "place").join(firsts, "line").where("similar or place > first")
-    return removed.selectExpr(f"(place - pmod(place, {width})) div {width} as doc_id",
-                              f"int(pmod(place, {width})) as line_no").distinct()
+    docs = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), _blank_spaced(F.col("text")).alias("text"))
+    place, size = F.struct("doc_id", "line_no").alias("place"), F.size("words")
+    with Scratch() as scratch:
+        lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        lines = scratch.keep(lines.select(
+            place, F.xxhash64(F.lower("line")).alias("line"),
+            F.explode(F.array(_words(F.col("line")))).alias("words")).where(size > 0), "line-words")
+        firsts = scratch.keep(lines.groupBy("line").agg(F.min("place").alias("place")).select("place"), "first-lines")
+        distinct = scratch.keep(lines.select(
+            "place", size.alias("n"), _signature(F.col("words")).alias("bits"),
+            _rarest(F.col("words"), _rarity(lines), F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("rare"),
+            F.lit(False).alias("settled")).join(firsts, "place", "left_semi").dropDuplicates(["place"]), "distinct-lines")
+
+        def similar(pairs: DataFrame) -> DataFrame:
+            """Places of the ``later`` lines that are similar to their ``earlier`` one."""
+            ends = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct()
+            ends = scratch.keep(ends, "paired-lines")
+            words = scratch.keep(lines.select("place", "words").join(ends, "place"), "paired-words")
+            both = pairs.join(words.select(F.col("place").alias("later"), F.col("words").alias("a")), "later").join(
+                words.select(F.col("place").alias("earlier"), F.col("words").alias("b")), "earlier")
+            common = F.size(F.array_intersect("a", "b"))
+            found = scratch.keep(both.where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select(
+                F.col("later").alias("place")).distinct(), "similar-lines")
+            scratch.drop(ends, words, pairs)
+            return found
+
+        entries = _entries(distinct).where(F.col("own.i") < LEADERS)
+        earliest = entries.groupBy("word").agg(F.min("own").alias("first"))
+        own, first = F.col("own"), F.col("first")
+        settled = similar(scratch.keep(entries.join(earliest, "word").where(
+            (own["place"] > first["place"]) & _may_reach(percent, own, first)).select(
+            own["place"].alias("later"), first["place"].alias("earlier")).distinct(), "leader-pairs"))
+        marked = scratch.keep(distinct.drop("settled").join(
+            settled.withColumn("settled", F.lit(True)), "place", "left").fillna(False, ["settled"]), "marked-lines")
+        scratch.drop(distinct)
+        parts = [scratch.keep(_candidates(marked, percent, k).distinct(), "line-pairs") for k in range(PASSES)]
+        scratch.drop(marked)
+        pairs = parts[0]
+        for part in parts[1:]:
+            pairs = pairs.union(part)
+        pairs = scratch.keep(pairs.distinct(), "all-line-pairs")
+        scratch.drop(*parts)
+        new = firsts.join(settled.union(similar(pairs)), "place", "left_anti")
+        removed = lines.select("place").join(new, "place", "left_anti").distinct()
+        return scratch.result(removed.select("place.*"), "repeated-lines")
 
 
 def _with_numbers(docs: DataFrame, percent: int) -> DataFrame:

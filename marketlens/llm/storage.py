@@ -20,7 +20,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     led to a table are deleted once it is written.
     """
     spark = df.sparkSession
-    path = shared_dir(spark, purpose)
+    return _write(df, shared_dir(spark, purpose))
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
     before = spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")
     try:
@@ -28,3 +32,39 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Stored tables of one computation, deleted once their last reader is done.
+
+    Tables are written as by :func:`stored`. Those not dropped before are deleted when
+    the ``with`` block ends, except its results.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.drop(*[df for df, _ in self._tables])
+
+    def keep(self, df: DataFrame, purpose: str) -> DataFrame:
+        """``df``, stored until it is dropped."""
+        path = shared_dir(df.sparkSession, purpose)
+        table = _write(df, path)
+        self._tables.append((table, path))
+        return table
+
+    def result(self, df: DataFrame, purpose: str) -> DataFrame:
+        """``df``, stored for readers after the block."""
+        return stored(df, purpose)
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of ``tables``, which nothing reads any more."""
+        for table, path in [t for t in self._tables if any(t[0] is gone for gone in tables)]:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._tables = [t for t in self._tables if not any(t[0] is gone for gone in tables)]
