@@ -21,8 +21,6 @@ from marketlens.sources.tables import read_table
 CLASSES = 1 << 18
 #: The join runs in this many passes, each over its share of the words, so that its shuffle files take less disk.
 PASSES = 4
-#: A line is compared with the earliest line of this many of its rarest words before the join.
-LEADERS = 3
 #: White space besides the blank that may stand within a line.
 OTHER_SPACE = "\t\v\f\r"
 
@@ -74,6 +72,11 @@ def _may_reach(percent: int, a: Column, b: Column) -> Column:
             & ((100 + percent) * F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= (100 - percent) * (n + m)))
 
 
+def _among_first(percent: int, own: Column) -> Column:
+    """Whether a line's word at place ``i`` may be the rarest one it shares with a similar line of its length or more."""
+    return (100 + percent) * (own["n"] - own["i"]) >= 2 * percent * own["n"]
+
+
 def _entries(distinct: DataFrame) -> DataFrame:
     """One row per line and rare word: the ``word`` and the line as ``own``."""
     rows = distinct.select("place", "n", "bits", "settled", F.posexplode("rare").alias("i", "word"))
@@ -88,9 +91,8 @@ def _candidates(distinct: DataFrame, percent: int, share: int) -> DataFrame:
     """
     entries = _entries(distinct).where(F.pmod("word", F.lit(PASSES)) == share)
     own = F.col("own")
-    can_be_shorter = (100 + percent) * (own["n"] - own["i"]) >= 2 * percent * own["n"]
     meets = F.when(F.col("settled"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    short = entries.where(can_be_shorter).select(
+    short = entries.where(_among_first(percent, own)).select(
         "word", F.col("settled").alias("short_settled"), own.alias("short"), F.explode(meets).alias("settled"))
     a, b = F.col("short"), own
     short_first = a["place"] < b["place"]
@@ -142,16 +144,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             scratch.drop(ends, words, pairs)
             return found
 
-        entries = _entries(distinct).where(F.col("own.i") < LEADERS)
-        earliest = entries.groupBy("word").agg(F.min("own").alias("first"))
         own, first = F.col("own"), F.col("first")
+        entries = _entries(distinct).where(_among_first(percent, own))
+        earliest = entries.groupBy("word").agg(F.min("own").alias("first"))
         settled = similar(scratch.keep(entries.join(earliest, "word").where(
             (own["place"] > first["place"]) & _may_reach(percent, own, first)).select(
             own["place"].alias("later"), first["place"].alias("earlier")).distinct(), "leader-pairs"))
         marked = scratch.keep(distinct.drop("settled").join(
             settled.withColumn("settled", F.lit(True)), "place", "left").fillna(False, ["settled"]), "marked-lines")
         scratch.drop(distinct)
-        parts = [scratch.keep(_candidates(marked, percent, k).distinct(), "line-pairs") for k in range(PASSES)]
+        parts = [scratch.keep(_candidates(marked, percent, k), "line-pairs") for k in range(PASSES)]
         scratch.drop(marked)
         pairs = parts[0]
         for part in parts[1:]:
