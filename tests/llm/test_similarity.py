@@ -132,3 +132,8 @@ def test_cut_keeps_columns_named_like_its_own(spark):
                                  "doc_id long, text string, removed int, row string")
     assert {tuple(r) for r in lines.drop_repeated_lines(rows).collect()} == {
         (1, "one two\nthree", 5, "a"), (2, "four", 6, None), (None, "three", 7, "b")}
+
+
+def test_lines_of_documents_with_very_large_ids(spark):
+    rows = spark.createDataFrame([(2**63 - 1, "one\ttwo\nthree"), (-2**63, "two one"), (2**62, "THREE")], "doc_id long, text string")
+    assert {tuple(r) for r in lines.repeated_lines(rows).collect()} == {(2**63 - 1, 0), (2**63 - 1, 1)}
