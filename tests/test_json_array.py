@@ -5,8 +5,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType, pandas_udf
 from pyspark.sql.utils import AnalysisException
 
+from marketlens.sources import json_array
 from marketlens.sources.json_array import json_array_elements, json_array_to_ndjson
 
 # Made-up elements with strings that look like JSON structure.
@@ -97,3 +100,12 @@ def test_invalid_files_fail(spark, bad):
     with pytest.raises(Exception) as e:
         json_array_elements(_frame(spark, {"x-1.json": [bad]})).collect()
     assert not isinstance(e.value, AnalysisException)
+
+
+def test_scans_get_few_pieces_at_a_time(spark):
+    at_once = pandas_udf(lambda text: text.str.len() * 0 + len(text), "long", PandasUDFType.SCALAR)
+
+    limit = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pieces = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    assert json_array._scanned(pieces.select(at_once("text").alias("n"))).agg(F.max("n")).first()[0] <= 100
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == limit
