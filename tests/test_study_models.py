@@ -126,3 +126,24 @@ def test_dependent_predictors_fail_only_their_model(spark):
                                  "inactive boolean, a long, b long, c long")
     fits = models.fit_logit_models(rows, {1: ["a", "b"], 2: ["a", "c"]})
     assert fits[1]["terms"] is None and not fits[1]["converged"] and fits[2]["converged"]
+
+
+def test_forest_keeps_the_place_of_each_row(spark, monkeypatch):
+    # Activity made up for the test.
+    rows = spark.range(200).selectExpr("concat('user', id) as userId", f"id % 37 as {models.REGRESSION_TARGET}", *[
+        f"(id * {k + 3}) % {k + 11} as {c}" for k, c in enumerate(models.REGRESSION_PREDICTORS)])
+    forest, given = models.RandomForestRegressor, []
+
+    def kept(**options):
+        given.append(options["cacheNodeIds"])
+        return forest(**options)
+
+    def walked(**options):
+        return forest(**options | {"cacheNodeIds": False, "maxMemoryInMB": 256})
+
+    found = []
+    for kind in (kept, walked):
+        monkeypatch.setattr(models, "RandomForestRegressor", kind)
+        found.append({r["userId"]: r["prediction"] for r in models.forest_regression(rows, num_trees=5, max_depth=8).collect()})
+    assert given == [True] and found[0].keys() == found[1].keys()
+    assert all(abs(p - found[1][u]) < 1e-9 for u, p in found[0].items())
