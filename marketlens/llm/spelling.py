@@ -8,6 +8,9 @@ dropped character opens. States that reach the end of another word have found a
 One edit leaves the first or the second half of a word as it is. So the trie is
 built twice, for words read forwards and backwards, and entered after that half: states
 begin deep in the trie, where few words share a node.
+
+Every word becomes many nodes and states, which the size of the stored tables does not show. So
+all joins are sorted ones: none sends a table to the driver and on to every task.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def _paths(words: DataFrame) -> DataFrame:
         "low = '' or low <> high").select("node")
     onward = Window.partitionBy("back", "word").orderBy("depth")
     until = F.lead("depth").over(onward)
-    return points.join(nodes, "node").select(
+    return points.join(nodes.hint("merge"), "node").select(
         "word", "n", "node", F.substr("spelled", F.col("depth") + 1).alias("rest"),
         F.lead("node").over(onward).alias("child"),
         F.substring("spelled", F.col("depth") + 1, until - F.col("depth")).alias("label"),
@@ -76,7 +79,7 @@ def _advanced(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     changed = F.when(fresh & (first > own) & F.startswith(after, F.substr(label, F.lit(2))),
                      state(F.substr(after, size), F.lit(1)))
     dropped = F.when(fresh & (first != own) & F.startswith(after, label), state(F.substr(after, size + 1), F.lit(1)))
-    return frontier.join(edges, "node").select(
+    return frontier.join(edges.hint("merge"), "node").select(
         "word", "n", F.col("child").alias("node"), F.explode(F.array_compact(F.array(follows, changed, dropped))).alias("next")).select(
         "word", "n", "node", "next.rest", "next.edits")
 
@@ -104,7 +107,7 @@ def neighbours(words: DataFrame) -> DataFrame:
     for more in reached[1:]:
         met = met.union(more)
     # Nodes are known by a hash of their letters, so a meeting is confirmed on the words.
-    pairs = stored(met.join(ends, "node").where(F.levenshtein("word", "near", 1) == 1).select(
+    pairs = stored(met.join(ends.hint("merge"), "node").where(F.levenshtein("word", "near", 1) == 1).select(
         "word", "n", "near", "near_n").distinct(), "neighbours")
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
@@ -114,7 +117,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     chains = stored(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         onward = chains.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        longer = stored(chains.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "forms")
+        longer = stored(chains.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "forms")
         chains = longer.drop("next")
         if longer.where("next is not null").isEmpty():
             return chains
@@ -135,6 +138,6 @@ def spelling_variants(docs: DataFrame, shortest: int = 5, rarest: int = 3, times
     near = stored(near.select("word", "n_near", F.when(usual, F.col("best.near")).alias("form"),
                               F.when(usual, -F.col("best.minus_n")).alias("form_n")), "nearest")
     roots = _roots(near.where("form is not null"))
-    return words.join(near, "word", "left").join(roots, "word", "left").select(
+    return words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")

@@ -5,7 +5,8 @@ import re
 import string
 from collections import Counter
 
-from marketlens.llm.spelling import spelling_variants
+from marketlens.llm.spelling import _paths, spelling_variants
+from marketlens.llm.storage import stored
 
 
 def one_edit(a, b):
@@ -55,3 +56,9 @@ def test_tables_without_words_or_neighbours(spark):
     docs = spark.createDataFrame([("",), (None,), ("1 2",)], "text string")
     assert found(docs) == found(docs.limit(0)) == set()
     assert found(spark.createDataFrame([("lonely " * 3,)], "text string")) == {("lonely", None, "lonely", 3, 0, None)}
+
+
+def test_no_table_of_nodes_is_broadcast(spark):
+    words = spark.createDataFrame([("carrot", 5), ("carrots", 3)], "word string, n long")
+    plan = _paths(stored(words, "words"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
