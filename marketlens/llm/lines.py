@@ -8,8 +8,6 @@ of the shared word rule out most pairs, and the full sets decide.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,8 @@ from marketlens.sources.tables import read_table
 CLASSES = 1 << 18
 #: The join runs in this many passes, each over its share of the words, so that its shuffle files take less disk.
 PASSES = 4
+#: Lines of more words have longer signatures.
+LONG = 48
 #: White space besides the blank that may stand within a line.
 OTHER_SPACE = "\t\v\f\r"
 
@@ -40,14 +40,14 @@ def _words(line: Column) -> Column:
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """How common each class of words is (4 times the logarithm of its lines), as a constant array."""
+    """How common each class of words is (4 times the logarithm of its lines), as an array that is computed once."""
     words = lines.select(F.explode("words").alias("word"))
     counts = words.groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(
         F.floor(4 * F.log2(F.count("*"))).alias("level"))
-    levels = [0] * CLASSES
-    for row in counts.collect():
-        levels[row["class"]] = min(row["level"], 127)
-    return F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<int>")
+    every = counts.union(lines.sparkSession.range(CLASSES).select("id", F.lit(0))).groupBy("class").agg(
+        F.least(F.max("level"), F.lit(127)).cast("int").alias("level"))
+    ordered = F.array_sort(F.collect_list(F.struct("class", "level")))
+    return every.select(ordered["level"].alias("levels")).scalar()
 
 
 def _rarest(words: Column, levels: Column, size: Column) -> Column:
@@ -58,9 +58,32 @@ def _rarest(words: Column, levels: Column, size: Column) -> Column:
 
 
 def _signature(words: Column) -> Column:
-    """64 bits, of which each word flips one: two lines differ in no more bits than words."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+    """Bits of which each word flips one: two lines differ in no more bits than words.
+
+    ``all`` has 64 bits for all words. So few say nothing about two long lines, which therefore
+    have 64 more for each quarter of the words; ``all`` stands for the last quarter, as it is the sum of the four.
+    """
+    def bits(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+
+    def quarter(k: int) -> Column:
+        own = F.filter(words, lambda h: F.shiftright(h, 62) == k)
+        return F.when(F.size(words) > LONG, bits(own)).otherwise(F.lit(0).cast("long"))
+
+    return F.struct(bits(words).alias("all"), *[quarter(k).alias(f"q{k + 2}") for k in (-2, -1, 0)])
+
+
+def _bits_apart(a: Column, b: Column) -> Column:
+    """In how many bits the signatures of two lines differ."""
+    def apart(*names: str) -> Column:
+        x = F.lit(0).cast("long")
+        for name in names:
+            x = x.bitwiseXOR(a["bits"][name]).bitwiseXOR(b["bits"][name])
+        return F.bit_count(x)
+
+    quarters = apart("q0") + apart("q1") + apart("q2") + apart("all", "q0", "q1", "q2")
+    return F.when(F.least(a["n"], b["n"]) > LONG, quarters).otherwise(apart("all"))
 
 
 def _may_reach(percent: int, a: Column, b: Column) -> Column:
@@ -69,7 +92,7 @@ def _may_reach(percent: int, a: Column, b: Column) -> Column:
     n, m = a["n"], b["n"]
     return ((percent * F.greatest(n, m) <= 100 * F.least(n, m))
             & ((100 + percent) * F.least(n - a["i"], m - b["i"]) >= percent * (n + m))
-            & ((100 + percent) * F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= (100 - percent) * (n + m)))
+            & ((100 + percent) * _bits_apart(a, b) <= (100 - percent) * (n + m)))
 
 
 def _among_first(percent: int, own: Column) -> Column:
@@ -126,9 +149,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             place, F.xxhash64(F.lower("line")).alias("line"),
             F.explode(F.array(_words(F.col("line")))).alias("words")).where(size > 0), "line-words")
         firsts = scratch.keep(lines.groupBy("line").agg(F.min("place").alias("place")).select("place"), "first-lines")
-        distinct = scratch.keep(lines.select(
+        distinct = scratch.keep(lines.withColumn("levels", _rarity(lines)).select(
             "place", size.alias("n"), _signature(F.col("words")).alias("bits"),
-            _rarest(F.col("words"), _rarity(lines), F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("rare"),
+            _rarest(F.col("words"), F.col("levels"), F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("rare"),
             F.lit(False).alias("settled")).join(firsts, "place", "left_semi").dropDuplicates(["place"]), "distinct-lines")
 
         def similar(pairs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketlens.llm import lines, near_copies, topk
 from marketlens.llm.components import components
@@ -137,3 +138,12 @@ def test_cut_keeps_columns_named_like_its_own(spark):
 def test_lines_of_documents_with_very_large_ids(spark):
     rows = spark.createDataFrame([(2**63 - 1, "one\ttwo\nthree"), (-2**63, "two one"), (2**62, "THREE")], "doc_id long, text string")
     assert {tuple(r) for r in lines.repeated_lines(rows).collect()} == {(2**63 - 1, 0), (2**63 - 1, 1)}
+
+
+def test_long_lines_that_share_few_words_are_not_compared(spark):
+    dice = random.Random(3)
+    rows = [(i, " ".join(f"w{k}" for k in dice.sample(range(3000), 150))) for i in range(40)]
+    own = spark.createDataFrame(rows, "id long, line string").withColumn("words", lines._words(F.col("line"))).select(
+        "id", F.struct(F.size("words").alias("n"), F.lit(0).alias("i"), lines._signature(F.col("words")).alias("bits")).alias("own"))
+    pairs = own.alias("a").join(own.alias("b"), F.col("a.id") < F.col("b.id"))
+    assert pairs.where(lines._may_reach(80, F.col("a.own"), F.col("b.own"))).isEmpty()
