@@ -109,3 +109,15 @@ def test_scans_get_few_pieces_at_a_time(spark):
     pieces = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
     assert json_array._scanned(pieces.select(at_once("text").alias("n"))).agg(F.max("n")).first()[0] <= 100
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == limit
+
+
+def test_dump_text_is_scanned_without_python(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(json_array, "materialize", stored)
+    json_array_elements(_frame(spark, {"x-1.json": ["[1, 2]"]}))
+    assert plans and not any("Python" in plan for plan in plans)
